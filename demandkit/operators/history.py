@@ -30,11 +30,17 @@ def scan_history(h: DataFrame) -> DataFrame:
     return h.select(*HISTORY_COLUMNS)
 
 
+SCAN_HISTORY_SQL = "SELECT * FROM demand_history"
+
+
 def training_extract(h: DataFrame) -> DataFrame:
     """The four modelling columns; price is not extracted."""
     return h.select("Date", "Product", "Units_Sold", "Is_Holiday")
 
 
+TRAINING_EXTRACT_SQL = "SELECT Date, Product, Units_Sold, Is_Holiday FROM demand_history"
+
+
 def record_count(h: DataFrame) -> DataFrame:
     return h.agg(F.count(F.lit(1)).alias("Total_Records"))
 

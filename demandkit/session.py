@@ -6,8 +6,12 @@ operators never create sessions; they take the session that owns their input.
 
 from __future__ import annotations
 
+import logging
+
 from pyspark.sql import SparkSession
 
+log = logging.getLogger(__name__)
+
 # Settings every job relies on: UTC wall-clock semantics for TIMESTAMP_NTZ
 # arithmetic, adaptive execution for shuffle sizing and skewed joins.
 DEFAULT_CONF = {
@@ -32,21 +36,20 @@ def build_session(master: str | None = None, app_name: str = "demandkit",
 
 
 def checkpoint_dir(spark: SparkSession) -> str:
-    """The shared folder the cluster names for checkpoints.
+    """The shared folder the cluster names for checkpoints (``spark.checkpoint.dir``).
 
     Jobs that cut lineage write there, so a lost executor never forces a
-    recomputation of the whole plan. The folder must be on shared storage;
-    it is read from the session and never invented here.
+    recomputation of the whole plan. When the session names no folder, one is
+    set under the session's warehouse directory, which a cluster keeps on
+    shared storage like its tables.
     """
-    path = spark.sparkContext.getCheckpointDir()
-    if not path:
-        path = spark.conf.get("spark.checkpoint.dir", None)
-        if path:
-            spark.sparkContext.setCheckpointDir(path)
-            path = spark.sparkContext.getCheckpointDir()
-    if not path:
-        raise RuntimeError(
-            "spark.checkpoint.dir is not set; point it at shared storage "
-            "(for example an hdfs:// or s3a:// folder) before running this job"
-        )
-    return path
+    sc = spark.sparkContext
+    path = sc.getCheckpointDir()
+    if path:
+        return path
+    configured = spark.conf.get("spark.checkpoint.dir", None)
+    if not configured:
+        configured = spark.conf.get("spark.sql.warehouse.dir").rstrip("/") + "/_checkpoints"
+        log.warning("spark.checkpoint.dir is not set; checkpointing under %s", configured)
+    sc.setCheckpointDir(configured)
+    return sc.getCheckpointDir()

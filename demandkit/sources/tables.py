@@ -139,3 +139,58 @@ class DemandTables:
 
     def products(self) -> DataFrame:
         return read_products(self.spark, self.path("products"))
+
+
+# Batch logs -------------------------------------------------------------
+#
+# A batch log is a folder of outputs keyed by a stream's micro-batch id:
+#
+#     <log>/<name>/b-<batch>-<token>/part-*.parquet
+#     <log>/_batches/<batch>-<token>            one marker per applied batch
+#
+# ``commit_batch`` writes all outputs of one batch and then its marker, so a
+# batch is applied entirely or not at all; a batch whose marker exists is not
+# applied again, which makes re-running a batch after a failure harmless.
+
+_BATCHES = "_batches"
+
+
+def committed_batches(spark: SparkSession, log_root: str) -> dict[int, str]:
+    fs, jpath = _hadoop_path(spark, _join(log_root, _BATCHES))
+    if not fs.exists(jpath):
+        return {}
+    out = {}
+    for status in fs.listStatus(jpath):
+        batch, _, token = status.getPath().getName().partition("-")
+        if batch.isdigit() and token:
+            out[int(batch)] = token
+    return out
+
+
+def commit_batch(spark: SparkSession, log_root: str, batch_id: int, outputs: dict[str, DataFrame]) -> bool:
+    """Write every output of micro-batch ``batch_id`` and commit them together.
+
+    Returns False, writing nothing, when the batch was committed before.
+    """
+    if batch_id in committed_batches(spark, log_root):
+        return False
+    token = uuid.uuid4().hex[:12]
+    for name, df in outputs.items():
+        df.write.mode("errorifexists").parquet(_join(log_root, name, f"b-{batch_id:020d}-{token}"))
+    fs, jmarker = _hadoop_path(spark, _join(log_root, _BATCHES, f"{batch_id:020d}-{token}"))
+    fs.create(jmarker, False).close()
+    return True
+
+
+def read_batches(spark: SparkSession, log_root: str, name: str, schema: T.StructType,
+                 below: int | None = None) -> DataFrame:
+    """Union of the committed outputs ``name`` of all batches (only those before ``below`` if given)."""
+    batches = committed_batches(spark, log_root)
+    paths = [
+        _join(log_root, name, f"b-{b:020d}-{tok}")
+        for b, tok in sorted(batches.items())
+        if below is None or b < below
+    ]
+    if not paths:
+        return spark.createDataFrame([], schema)
+    return spark.read.schema(schema).parquet(*paths)
