@@ -186,11 +186,10 @@ def read_batches(spark: SparkSession, log_root: str, name: str, schema: T.Struct
                  below: int | None = None) -> DataFrame:
     """Union of the committed outputs ``name`` of all batches (only those before ``below`` if given)."""
     batches = committed_batches(spark, log_root)
-    paths = [
-        _join(log_root, name, f"b-{b:020d}-{tok}")
-        for b, tok in sorted(batches.items())
-        if below is None or b < below
-    ]
+    fs, jdir = _hadoop_path(spark, _join(log_root, name))
+    present = {s.getPath().getName() for s in fs.listStatus(jdir)} if fs.exists(jdir) else set()
+    folders = [f"b-{b:020d}-{tok}" for b, tok in sorted(batches.items()) if below is None or b < below]
+    paths = [_join(log_root, name, f) for f in folders if f in present]
     if not paths:
         return spark.createDataFrame([], schema)
     return spark.read.schema(schema).parquet(*paths)
