@@ -146,11 +146,19 @@ def daily_rollup(valid_current: DataFrame) -> DataFrame:
     )
 
 
+def valid_current_lines(lines: DataFrame, products: DataFrame) -> DataFrame:
+    """The current version of every line, kept only if it passes every rule.
+
+    An older valid version never stands in for an invalid current one. The
+    versions are reduced first (one shuffle on Line_ID, with a map-side
+    top-1), so the catalogue lookup only sees one row per line.
+    """
+    return check_lines(current_versions(lines), products).where(F.col("Reason").isNull())
+
+
 def daily_demand_from_lines(lines: DataFrame, products: DataFrame) -> DataFrame:
-    """Current version of every line, dropped if invalid (an older valid version does not stand in), rolled up daily."""
-    checked = check_lines(lines, products)
-    valid = current_versions(checked).where(F.col("Reason").isNull())
-    return daily_rollup(valid)
+    """Current, valid lines rolled up to one row per sale day and product."""
+    return daily_rollup(valid_current_lines(lines, products))
 
 
 DAILY_DEMAND_FROM_LINES_SQL = f"""

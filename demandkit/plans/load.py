@@ -15,7 +15,7 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from demandkit.operators.lines import check_lines, current_versions, daily_rollup, reason_counts
+from demandkit.operators.lines import check_lines, daily_rollup, reason_counts, valid_current_lines
 from demandkit.operators.upsert import merge_into_history, number_history, to_history_rows
 from demandkit.schemas import LINE_COLUMNS, MAX_PRODUCT_LENGTH
 from demandkit.sources.tables import DemandTables, TableCheckError, replace_table
@@ -63,17 +63,16 @@ def _quarantine(checked: DataFrame, target: str) -> tuple[DataFrame, dict]:
     return written, reasons
 
 
-def new_history_rows(checked: DataFrame) -> DataFrame:
-    """History rows (without ids) from checked lines: current versions, valid only, rolled up daily."""
-    valid = current_versions(checked).where(F.col("Reason").isNull())
-    return to_history_rows(daily_rollup(valid))
+def new_history_rows(lines: DataFrame, products: DataFrame) -> DataFrame:
+    """History rows (without ids) from raw lines: current versions, valid only, rolled up daily."""
+    return to_history_rows(daily_rollup(valid_current_lines(lines, products)))
 
 
 def run_load(spark: SparkSession, lines: DataFrame, products: DataFrame, target: str,
              quarantine_target: str) -> LoadResult:
     checked = check_lines(lines, products)
     quarantine, reasons = _quarantine(checked, quarantine_target)
-    rows = number_history(new_history_rows(checked))
+    rows = number_history(new_history_rows(lines, products))
     history = replace_table(rows, target, check=check_history, sort_within_partitions=["Date", "Product"])
     return LoadResult(history, quarantine, reasons)
 
@@ -82,7 +81,7 @@ def run_merge(spark: SparkSession, history: DataFrame, lines: DataFrame, product
               target: str, quarantine_target: str) -> LoadResult:
     checked = check_lines(lines, products)
     quarantine, reasons = _quarantine(checked, quarantine_target)
-    merged = merge_into_history(history, new_history_rows(checked))
+    merged = merge_into_history(history, new_history_rows(lines, products))
     written = replace_table(merged, target, check=check_history, sort_within_partitions=["Date", "Product"])
     return LoadResult(written, quarantine, reasons)
 

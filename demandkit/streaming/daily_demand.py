@@ -61,7 +61,13 @@ def late_column() -> F.Column:
 def apply_batch(batch: DataFrame, batch_id: int, products: DataFrame, state_root: str) -> bool:
     """Apply one micro-batch of raw lines; returns False if it was applied before."""
     spark = batch.sparkSession
-    seen = read_batches(spark, state_root, "first_seen", FIRST_SEEN, below=batch_id)
+    # Only state rows inside the batch's Line_ID range can match; the range is
+    # pushed into the Parquet scan, and state files are sorted by Line_ID, so
+    # row groups of older lines are skipped from their statistics.
+    lo, hi = batch.select(F.min("Line_ID")).scalar(), batch.select(F.max("Line_ID")).scalar()
+    seen = read_batches(spark, state_root, "first_seen", FIRST_SEEN, below=batch_id).where(
+        F.col("Line_ID").between(lo, hi)
+    )
     candidates = first_arrivals(check_lines(batch, products))
     firsts = candidates.join(seen.select("Line_ID"), "Line_ID", "left_anti").persist()
     try:
@@ -73,7 +79,7 @@ def apply_batch(batch: DataFrame, batch_id: int, products: DataFrame, state_root
         )
         late = firsts.where(valid & late_column()).select(*[f.name for f in LATE_LINES.fields])
         return commit_batch(spark, state_root, batch_id, {
-            "first_seen": firsts.select(*[f.name for f in FIRST_SEEN.fields]),
+            "first_seen": firsts.select(*[f.name for f in FIRST_SEEN.fields]).sortWithinPartitions("Line_ID"),
             "daily_parts": parts,
             "late_lines": late,
         })
