@@ -230,3 +230,31 @@ SELECT Product, Month_Year, count(*) AS Rows,
        min(Date) FILTER (WHERE rn > floor(n * 0.8)) AS Cutoff_Date
 FROM a GROUP BY Product, Month_Year
 """
+
+
+def forecast_coverage_by_product(h: DataFrame, p: DataFrame) -> DataFrame:
+    """Share of each product's history days that carry at least one stored forecast.
+
+    Both sides are reduced to distinct (Date, Product) keys first (partial
+    aggregates), so repeated rows and repeated forecasts count once and the
+    join moves one row per key.
+    """
+    days = h.where(F.col("Product").isNotNull()).select("Date", "Product").distinct()
+    forecast_days = (
+        p.where(F.col("Date").isNotNull() & F.col("Product").isNotNull())
+        .select("Date", "Product").distinct().withColumn("__f", F.lit(True))
+    )
+    flagged = days.join(forecast_days, ["Date", "Product"], "left")
+    return flagged.groupBy("Product").agg(
+        F.count(F.lit(1)).alias("History_Days"),
+        F.count_if(F.col("__f").isNotNull()).alias("Forecast_Days"),
+    ).withColumn("Coverage", F.col("Forecast_Days") / F.col("History_Days"))
+
+
+FORECAST_COVERAGE_BY_PRODUCT_SQL = """
+WITH d AS (SELECT DISTINCT Date, Product FROM demand_history WHERE Product IS NOT NULL),
+     f AS (SELECT DISTINCT Date, Product FROM demand_predictions WHERE Date IS NOT NULL AND Product IS NOT NULL)
+SELECT d.Product, count(*) AS History_Days, count(f.Date) AS Forecast_Days,
+       count(f.Date) / count(*) AS Coverage
+FROM d LEFT JOIN f ON d.Date = f.Date AND d.Product = f.Product GROUP BY d.Product
+"""

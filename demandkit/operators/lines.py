@@ -245,3 +245,18 @@ SELECT Table_Name, Product, count(*) AS Rows FROM n
 WHERE Product IS NOT NULL AND Product NOT IN (SELECT Product FROM products WHERE Product IS NOT NULL)
 GROUP BY 1, 2
 """
+
+
+def line_rejections_by_delivery(lines: DataFrame, products: DataFrame) -> DataFrame:
+    """Rows per delivery (Batch_ID) and failed rule, to trace which feed sent bad lines."""
+    rejected = check_lines(lines, products).where(F.col("Reason").isNotNull())
+    return rejected.groupBy("Batch_ID", "Reason").agg(
+        F.count(F.lit(1)).alias("Rows"),
+        F.min("Received_At").alias("Received_At"),
+    )
+
+
+LINE_REJECTIONS_BY_DELIVERY_SQL = f"""
+SELECT v.Batch_ID, v.Reason, count(*) AS Rows, min(v.Received_At) AS Received_At
+FROM ({VALIDATE_DEMAND_LINES_SQL}) v WHERE v.Reason IS NOT NULL GROUP BY 1, 2
+"""

@@ -51,14 +51,20 @@ class LoadResult:
     reasons: dict
 
 
-def _quarantine(checked: DataFrame, target: str) -> tuple[DataFrame, dict]:
-    rejected = checked.where(F.col("Reason").isNotNull()).select(
+def _quarantine(lines: DataFrame, products: DataFrame, target: str) -> tuple[DataFrame, dict]:
+    """Write every line that breaks a rule, with its reason, and count lines per outcome.
+
+    The counts come from the written quarantine (small) and the line count
+    (answered from Parquet metadata), so the lines are validated only once.
+    """
+    rejected = check_lines(lines, products).where(F.col("Reason").isNotNull()).select(
         *[F.col(f"Raw_{c}").alias(c) if c in ("Date", "Product") else F.col(c) for c in LINE_COLUMNS],
         "Sale_Date", "Reason",
     )
     written = replace_table(rejected, target)
     # One row per rule: the report is bounded by the number of rules.
-    reasons = {r["Reason"]: r["Rows"] for r in reason_counts(checked).collect()}
+    reasons = {r["Reason"]: r["Rows"] for r in reason_counts(written).collect()}
+    reasons[None] = lines.count() - sum(reasons.values())
     log.info("sale lines per validation outcome (None = valid): %s", reasons)
     return written, reasons
 
@@ -70,8 +76,7 @@ def new_history_rows(lines: DataFrame, products: DataFrame) -> DataFrame:
 
 def run_load(spark: SparkSession, lines: DataFrame, products: DataFrame, target: str,
              quarantine_target: str) -> LoadResult:
-    checked = check_lines(lines, products)
-    quarantine, reasons = _quarantine(checked, quarantine_target)
+    quarantine, reasons = _quarantine(lines, products, quarantine_target)
     rows = number_history(new_history_rows(lines, products))
     history = replace_table(rows, target, check=check_history, sort_within_partitions=["Date", "Product"])
     return LoadResult(history, quarantine, reasons)
@@ -79,9 +84,11 @@ def run_load(spark: SparkSession, lines: DataFrame, products: DataFrame, target:
 
 def run_merge(spark: SparkSession, history: DataFrame, lines: DataFrame, products: DataFrame,
               target: str, quarantine_target: str) -> LoadResult:
-    checked = check_lines(lines, products)
-    quarantine, reasons = _quarantine(checked, quarantine_target)
-    merged = merge_into_history(history, new_history_rows(lines, products))
+    quarantine, reasons = _quarantine(lines, products, quarantine_target)
+    # The roll-up feeds three parts of the upsert; checkpointing it to the
+    # shared folder computes it once and survives a lost executor.
+    new_rows = new_history_rows(lines, products).checkpoint(eager=True)
+    merged = merge_into_history(history, new_rows)
     written = replace_table(merged, target, check=check_history, sort_within_partitions=["Date", "Product"])
     return LoadResult(written, quarantine, reasons)
 

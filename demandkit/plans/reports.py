@@ -287,6 +287,11 @@ def audit_mae(spark: SparkSession, root: str, product: str = AUDIT_PRODUCT,
     return audit.audit_mae(audit_slice(spark, root, product, months))
 
 
+def forecast_coverage_by_product(spark: SparkSession, root: str) -> DataFrame:
+    t = _t(spark, root)
+    return audit.forecast_coverage_by_product(t.history(), t.predictions())
+
+
 def forecast_audit_report(spark: SparkSession, root: str) -> DataFrame:
     return audit.forecast_audit_report(actual_vs_forecast(spark, root))
 
@@ -315,6 +320,11 @@ def daily_demand_from_lines(spark: SparkSession, root: str) -> DataFrame:
     return lines.daily_demand_from_lines(t.lines(), t.products())
 
 
+def line_rejections_by_delivery(spark: SparkSession, root: str) -> DataFrame:
+    t = _t(spark, root)
+    return lines.line_rejections_by_delivery(t.lines(), t.products())
+
+
 def late_line_report(spark: SparkSession, root: str) -> DataFrame:
     return lines.late_line_report(_t(spark, root).lines())
 

@@ -68,3 +68,20 @@ def test_month_filter_reaches_the_scan(spark, data_dir):
     t = DemandTables(spark, f"{data_dir}/sf0.001")
     plan = A.audit_slice(t.history(), t.predictions(), PRODUCT, SUMMER)._jdf.queryExecution().executedPlan().toString()
     assert "GreaterThanOrEqual(Date" in plan and "EqualTo(Product" in plan
+
+
+@pytest.mark.parametrize("scale", ["sf0.001", "odd"])
+def test_coverage_matches_reference_sql(spark, data_dir, scale):
+    from demandkit.sources import DemandTables
+
+    root = f"{data_dir}/{scale}"
+    t = DemandTables(spark, root)
+    ok, msg = compare(A.forecast_coverage_by_product(t.history(), t.predictions()), duck(root),
+                      A.FORECAST_COVERAGE_BY_PRODUCT_SQL)
+    assert ok, msg
+
+
+def test_coverage_counts_days_once(tiny_history, tiny_predictions):
+    got = {r.Product: (r.History_Days, r.Forecast_Days) for r in
+           A.forecast_coverage_by_product(tiny_history, tiny_predictions).collect()}
+    assert got == {"A": (3, 2), "B": (3, 1), "C": (1, 0)}

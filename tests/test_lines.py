@@ -127,3 +127,14 @@ def test_approx_distinct_within_five_percent(spark, data_dir):
         a = approx[r.Date]
         assert abs(a.Products - r.Products) <= 0.05 * r.Products
         assert abs(a.Orders - r.Orders) <= 0.05 * r.Orders
+
+
+@pytest.mark.parametrize("scale", ["sf0.001", "odd"])
+def test_rejections_match_reference_sql(spark, data_dir, scale):
+    from demandkit.sources import DemandTables
+
+    root = f"{data_dir}/{scale}"
+    t = DemandTables(spark, root)
+    ok, msg = compare(L.line_rejections_by_delivery(t.lines(), t.products()), duck(root),
+                      L.LINE_REJECTIONS_BY_DELIVERY_SQL)
+    assert ok, msg
