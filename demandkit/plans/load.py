@@ -15,7 +15,13 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from demandkit.operators.lines import check_lines, daily_rollup, reason_counts, valid_current_lines
+from demandkit.operators.lines import (
+    VALIDATED_COLUMNS,
+    check_lines,
+    daily_rollup,
+    reason_counts,
+    valid_current_lines,
+)
 from demandkit.operators.upsert import merge_into_history, number_history, to_history_rows
 from demandkit.schemas import LINE_COLUMNS, MAX_PRODUCT_LENGTH
 from demandkit.sources.tables import DemandTables, TableCheckError, replace_table
@@ -69,6 +75,26 @@ def _quarantine(lines: DataFrame, products: DataFrame, target: str) -> tuple[Dat
     return written, reasons
 
 
+def run_validation(spark: SparkSession, lines: DataFrame, products: DataFrame,
+                   quarantine_target: str) -> LoadResult:
+    """Check every raw line, write the failures to the quarantine and count lines per outcome.
+
+    ``history`` of the result holds the checked lines (one row per raw line,
+    with ``Sale_Date``, trimmed ``Product`` and ``Reason``).
+    """
+    quarantine, reasons = _quarantine(lines, products, quarantine_target)
+    checked = check_lines(lines, products).select(*VALIDATED_COLUMNS)
+    return LoadResult(checked, quarantine, reasons)
+
+
+def validate_demand_lines(spark: SparkSession, root: str, quarantine_target: str | None = None) -> DataFrame:
+    """Validate the sale lines under ``root``: quarantine failures, log counts per reason, return every line checked."""
+    t = DemandTables(spark, root)
+    result = run_validation(spark, t.lines(), t.products(),
+                            quarantine_target or default_location(spark, "demand_lines_quarantine"))
+    return result.history
+
+
 def new_history_rows(lines: DataFrame, products: DataFrame) -> DataFrame:
     """History rows (without ids) from raw lines: current versions, valid only, rolled up daily."""
     return to_history_rows(daily_rollup(valid_current_lines(lines, products)))

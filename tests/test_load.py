@@ -46,3 +46,20 @@ def test_history_check_refuses_long_names(spark, scratch, tiny_history):
     with pytest.raises(TableCheckError):
         replace_table(long, target, check=load.check_history)
     assert committed_versions(spark, target) == []
+
+
+def test_validation_job_quarantines_failures(spark, data_dir, scratch):
+    from demandkit.sources import DemandTables
+    from demandkit.sources.tables import read_table
+    from demandkit.operators.lines import VALIDATE_DEMAND_LINES_SQL
+    from tests.oracle import compare
+
+    root = f"{data_dir}/odd"
+    t = DemandTables(spark, root)
+    result = load.run_validation(spark, t.lines(), t.products(), f"{scratch}/validate/quarantine")
+    ok, msg = compare(result.history, duck(root), VALIDATE_DEMAND_LINES_SQL)
+    assert ok, msg
+    failed = result.history.where("Reason IS NOT NULL").count()
+    assert result.quarantine.count() == failed == sum(v for k, v in result.reasons.items() if k is not None)
+    assert sum(result.reasons.values()) == t.lines().count()
+    assert read_table(spark, f"{scratch}/validate/quarantine", result.quarantine.schema).count() == failed
