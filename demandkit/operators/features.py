@@ -6,7 +6,7 @@ Rows with a NULL Product belong to no series and get NULL features.
 
 All window features share one window specification, so Spark computes the
 lags, the rolling mean and the position with one shuffle on Product, one sort
-and one Window operator. A product has at most one row per day of the
+and one Window operator. Rows without a product skip the window entirely. A product has at most one row per day of the
 history's span (plus repeated loads), so each window partition stays small
 however many products there are.
 """
@@ -33,46 +33,59 @@ def series_window() -> Window:
     return Window.partitionBy("Product").orderBy("Date", "Record_ID")
 
 
-def _in_series(col):
-    return F.when(F.col("Product").isNotNull(), col)
+def with_series_columns(h: DataFrame, columns: list) -> DataFrame:
+    """Add window ``columns`` computed over each product's series.
 
+    Rows with a NULL Product belong to no series: they bypass the window and
+    get NULL for every added column, so they never pile up in one window
+    partition however many of them a feed carries.
+    """
+    in_series = h.where(F.col("Product").isNotNull()).select("*", *columns)
+    outside = h.where(F.col("Product").isNull())
+    for field in in_series.schema.fields[len(h.columns):]:
+        outside = outside.withColumn(field.name, F.lit(None).cast(field.dataType))
+    return in_series.unionByName(outside)
 
-def ordered_series(h: DataFrame) -> DataFrame:
-    """1-based position of each row in its product's series; NULL for NULL products."""
-    return h.select(
-        "Record_ID", "Product", "Date",
-        _in_series(F.row_number().over(series_window())).cast("long").alias("Series_Position"),
-    )
+
+def position_column():
+    return F.row_number().over(series_window()).cast("long").alias("Series_Position")
 
 
 def lag_columns(lags=LAGS) -> list:
     w = series_window()
-    return [_in_series(F.lag("Units_Sold", n).over(w)).alias(f"Lag_{n}") for n in lags]
+    return [F.lag("Units_Sold", n).over(w).alias(f"Lag_{n}") for n in lags]
 
 
 def rolling_mean_column(n: int = ROLLING_ROWS, name: str | None = None):
     """Mean of the n preceding rows' units, excluding the row itself; NULL unless all n are present."""
     frame = series_window().rowsBetween(-n, -1)
     units = F.col("Units_Sold")
-    return _in_series(
-        F.when(F.count(units).over(frame) == n, F.avg(units.cast("double")).over(frame))
-    ).alias(name or f"Rolling_Mean_{n}")
+    return F.when(F.count(units).over(frame) == n, F.avg(units.cast("double")).over(frame)).alias(
+        name or f"Rolling_Mean_{n}"
+    )
+
+
+def ordered_series(h: DataFrame) -> DataFrame:
+    """1-based position of each row in its product's series; NULL for NULL products."""
+    return with_series_columns(h.select("Record_ID", "Product", "Date"), [position_column()])
 
 
 def with_lags(h: DataFrame, lags=LAGS) -> DataFrame:
-    return h.select("*", *lag_columns(lags))
+    return with_series_columns(h, lag_columns(lags))
 
 
 def with_rolling_mean(h: DataFrame, n: int = ROLLING_ROWS) -> DataFrame:
-    return h.select("*", rolling_mean_column(n))
+    return with_series_columns(h, [rolling_mean_column(n)])
 
 
 def lag_features(h: DataFrame) -> DataFrame:
-    return h.select("Record_ID", *lag_columns())
+    return with_series_columns(h.select("Record_ID", "Product", "Date", "Units_Sold"), lag_columns()) \
+        .select("Record_ID", "Lag_1", "Lag_7", "Lag_15")
 
 
 def rolling_mean_feature(h: DataFrame) -> DataFrame:
-    return h.select("Record_ID", rolling_mean_column())
+    return with_series_columns(h.select("Record_ID", "Product", "Date", "Units_Sold"), [rolling_mean_column()]) \
+        .select("Record_ID", "Rolling_Mean_15")
 
 
 _SERIES_SQL = """
@@ -104,11 +117,11 @@ def complete_feature_rows(h: DataFrame) -> DataFrame:
     Each series loses its first 15 rows, and one NULL unit removes that row
     and the next 15. Price plays no part.
     """
-    featured = h.select(
+    series = h.where(F.col("Product").isNotNull()).select(
         "Record_ID", "Date", "Product", "Units_Sold", "Is_Holiday", *lag_columns(), rolling_mean_column()
     )
-    required = ["Date", "Product", "Units_Sold", "Is_Holiday", "Lag_1", "Lag_7", "Lag_15", "Rolling_Mean_15"]
-    return featured.dropna(subset=required)
+    required = ["Date", "Units_Sold", "Is_Holiday", "Lag_1", "Lag_7", "Lag_15", "Rolling_Mean_15"]
+    return series.dropna(subset=required)
 
 
 def with_calendar_features(df: DataFrame) -> DataFrame:
