@@ -109,3 +109,19 @@ def test_upsert_stream_ends_equal_to_batch_merge(spark, scratch, catalogue):
     assert by_key[(d("2024-09-01"), "Alpha")].Record_ID == 2
     assert by_key[(d("2024-08-30"), "Beta")].Record_ID == 5
     assert history_upsert.quarantined(spark, f"{root}/state").count() == 3
+
+
+def test_compact_writes_the_current_history(spark, scratch, catalogue):
+    from demandkit.sources.tables import read_history
+
+    base = spark.createDataFrame([(7, d("2024-09-01"), "Beta", 2, Decimal("4.00"), 0)], schemas.HISTORY)
+    root = f"{scratch}/stream-compact"
+    spark.createDataFrame(WAVES[0], schemas.LINES).write.parquet(f"{root}/landing")
+    view = history_upsert.run(spark, f"{root}/landing", catalogue, base, f"{root}/overlay", f"{root}/state",
+                              f"{root}/checkpoint")
+    written = history_upsert.compact(spark, base, f"{root}/overlay", f"{root}/history")
+    assert sorted(tuple(r) for r in written.collect()) == sorted(tuple(r) for r in view.collect())
+    assert sorted(tuple(r) for r in read_history(spark, f"{root}/history").collect()) == \
+        sorted(tuple(r) for r in view.collect())
+    beta = [r for r in view.collect() if r.Product == "Beta"]
+    assert [(r.Record_ID, r.Units_Sold) for r in beta] == [(7, 1)]
