@@ -23,8 +23,9 @@ from demandkit.operators.lines import (
     valid_current_lines,
 )
 from demandkit.operators.upsert import merge_into_history, number_history, to_history_rows
-from demandkit.schemas import LINE_COLUMNS, MAX_PRODUCT_LENGTH
-from demandkit.sources.tables import DemandTables, TableCheckError, replace_table
+from demandkit.schemas import LINE_COLUMNS
+from demandkit.sources.tables import DemandTables, replace_table
+from demandkit.sources.writers import check_history_rows
 
 log = logging.getLogger(__name__)
 
@@ -37,17 +38,8 @@ def default_location(spark: SparkSession, name: str) -> str:
 
 
 def check_history(df: DataFrame) -> None:
-    """Refuse history rows with a NULL Date or a product name over the store's limit."""
-    bad = df.agg(
-        F.count_if(F.col("Date").isNull()).alias("null_dates"),
-        F.count_if(F.length("Product") > MAX_PRODUCT_LENGTH).alias("long_products"),
-        F.count_if(F.col("Record_ID").isNull()).alias("null_ids"),
-    ).first()
-    if bad.null_dates or bad.long_products or bad.null_ids:
-        raise TableCheckError(
-            f"history rows fail the table rules: {bad.null_dates} NULL dates, "
-            f"{bad.long_products} products over {MAX_PRODUCT_LENGTH} characters, {bad.null_ids} NULL ids"
-        )
+    """Refuse history rows with a NULL Date or id, or a product name over the store's limit."""
+    check_history_rows(df)
 
 
 @dataclass

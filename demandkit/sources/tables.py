@@ -140,6 +140,13 @@ class DemandTables:
     def products(self) -> DataFrame:
         return read_products(self.spark, self.path("products"))
 
+    def register_views(self) -> None:
+        """Expose the four tables to ``spark.sql`` as temporary views under their names."""
+        self.history().createOrReplaceTempView("demand_history")
+        self.predictions().createOrReplaceTempView("demand_predictions")
+        self.lines().createOrReplaceTempView("demand_lines")
+        self.products().createOrReplaceTempView("products")
+
 
 # Batch logs -------------------------------------------------------------
 #
