@@ -2,6 +2,8 @@
 
 from demandkit.sources.tables import (
     DemandTables,
+    create_tables,
+    publish_table,
     read_history,
     read_lines,
     read_predictions,
@@ -12,6 +14,8 @@ from demandkit.sources.tables import (
 
 __all__ = [
     "DemandTables",
+    "create_tables",
+    "publish_table",
     "read_history",
     "read_lines",
     "read_predictions",

@@ -200,3 +200,25 @@ def read_batches(spark: SparkSession, log_root: str, name: str, schema: T.Struct
     if not paths:
         return spark.createDataFrame([], schema)
     return spark.read.schema(schema).parquet(*paths)
+
+
+# Catalog ------------------------------------------------------------------
+
+def create_tables(spark: SparkSession, database: str) -> None:
+    """Create the catalog database for the demand tables if it does not exist."""
+    spark.sql(f"CREATE DATABASE IF NOT EXISTS `{database}`")
+
+
+def publish_table(spark: SparkSession, name: str, path: str, schema: T.StructType) -> None:
+    """Point catalog table ``name`` at the committed contents of ``path``.
+
+    The first call creates an external Parquet table; later calls move its
+    location to the newest committed version in one catalog operation, so SQL
+    readers switch from the old to the new contents without seeing a mix.
+    """
+    location = current_location(spark, path)
+    if spark.catalog.tableExists(name):
+        spark.sql(f"ALTER TABLE {name} SET LOCATION '{location}'")
+        spark.catalog.refreshTable(name)
+    else:
+        spark.catalog.createTable(name, path=location, source="parquet", schema=schema)

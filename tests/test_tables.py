@@ -50,3 +50,17 @@ def test_batch_commit_is_applied_once(spark, scratch):
     assert read_batches(spark, root, "x", schema).count() == 8
     assert read_batches(spark, root, "x", schema, below=1).count() == 3
     assert read_batches(spark, root, "missing", schema).count() == 0
+
+
+def test_published_table_follows_commits(spark, scratch, tiny_history):
+    from demandkit.sources.tables import create_tables, publish_table
+
+    target = f"{scratch}/tables/published_history"
+    create_tables(spark, "demand_test")
+    replace_table(tiny_history, target)
+    publish_table(spark, "demand_test.demand_history", target, schemas.HISTORY)
+    assert spark.sql("SELECT count(*) AS n FROM demand_test.demand_history").first().n == 7
+    replace_table(tiny_history.where("Product = 'A'"), target)
+    publish_table(spark, "demand_test.demand_history", target, schemas.HISTORY)
+    assert spark.sql("SELECT count(*) AS n FROM demand_test.demand_history").first().n == 3
+    assert spark.table("demand_test.demand_history").schema == schemas.HISTORY
