@@ -1,4 +1,4 @@
-"""Helpers to compare Spark results with DuckDB reference SQL over the same Parquet files."""
+"""Helpers to compare Spark results with DuckDB SQL stating the same result over the same Parquet files."""
 
 from __future__ import annotations
 

@@ -9,7 +9,7 @@ SUMMER = ["2024-06", "2024-07", "2024-08"]
 
 
 @pytest.mark.parametrize("scale", ["sf0.001", "odd"])
-def test_matches_reference_sql(spark, data_dir, scale):
+def test_matches_sql(spark, data_dir, scale):
     from demandkit.sources import DemandTables
 
     root = f"{data_dir}/{scale}"
@@ -71,7 +71,7 @@ def test_month_filter_reaches_the_scan(spark, data_dir):
 
 
 @pytest.mark.parametrize("scale", ["sf0.001", "odd"])
-def test_coverage_matches_reference_sql(spark, data_dir, scale):
+def test_coverage_matches_sql(spark, data_dir, scale):
     from demandkit.sources import DemandTables
 
     root = f"{data_dir}/{scale}"

@@ -7,7 +7,7 @@ from demandkit.operators.features import feature_table
 from tests.oracle import compare, duck
 
 
-def test_grid_and_baseline_match_reference_sql(spark, data_dir):
+def test_grid_and_baseline_match_sql(spark, data_dir):
     from demandkit.sources import DemandTables
 
     root = f"{data_dir}/sf0.01"

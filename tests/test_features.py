@@ -17,7 +17,7 @@ SQL_CASES = {
 
 @pytest.mark.parametrize("scale", ["sf0.001", "odd"])
 @pytest.mark.parametrize("name", sorted(SQL_CASES))
-def test_matches_reference_sql(spark, data_dir, scale, name):
+def test_matches_sql(spark, data_dir, scale, name):
     from demandkit.sources import DemandTables
 
     root = f"{data_dir}/{scale}"

@@ -5,7 +5,7 @@ from tests.oracle import duck, rows_match
 
 
 @pytest.mark.parametrize("scale", ["sf0.001", "odd"])
-def test_load_matches_reference_sql(spark, data_dir, scratch, scale):
+def test_load_matches_sql(spark, data_dir, scratch, scale):
     from demandkit.sources import DemandTables
 
     root = f"{data_dir}/{scale}"
@@ -19,7 +19,7 @@ def test_load_matches_reference_sql(spark, data_dir, scratch, scale):
 
 
 @pytest.mark.parametrize("scale", ["sf0.001", "odd"])
-def test_merge_matches_reference_sql_and_is_idempotent(spark, data_dir, scratch, scale):
+def test_merge_matches_sql_and_is_idempotent(spark, data_dir, scratch, scale):
     from demandkit.sources import DemandTables
     from demandkit.sources.tables import read_history
 
