@@ -13,6 +13,10 @@ State kept between micro-batches, in the job's state folder:
 - ``daily_parts``: per micro-batch, units and line counts per (Date, Product);
 - ``late_lines``: the first arrivals that came too late, kept for inspection.
 
+Every ``SNAPSHOT_EVERY`` batches the logs are folded into one snapshot, and
+first-arrival records past the lateness horizon are left out of it, so the
+state a batch reads stays bounded by the recent days, not the whole stream.
+
 The result is the sum of the daily parts, one row per (Date, Product).
 """
 
@@ -25,10 +29,12 @@ from pyspark.sql.streaming import StreamingQuery
 
 from demandkit import schemas
 from demandkit.operators.lines import check_lines, first_arrivals
-from demandkit.sources.tables import commit_batch, read_batches
+from demandkit.sources.tables import commit_batch, read_batches, snapshot_batches
 
 # A line is late from this many days after the start of its sale day.
 LATE_AFTER_DAYS = 3
+# Fold the state logs into one snapshot every this many micro-batches.
+SNAPSHOT_EVERY = 20
 
 FIRST_SEEN = T.StructType([
     T.StructField("Line_ID", T.LongType()),
@@ -58,9 +64,38 @@ def late_column() -> F.Column:
     return F.col("Received_At") >= F.to_timestamp_ntz(F.date_add("Sale_Date", LATE_AFTER_DAYS))
 
 
-def apply_batch(batch: DataFrame, batch_id: int, products: DataFrame, state_root: str) -> bool:
+def snapshot_state(batch: DataFrame, batch_id: int, state_root: str) -> bool:
+    """Fold the state of all batches before ``batch_id`` into one snapshot.
+
+    Daily parts are summed per key. A first-arrival record is dropped once its
+    sale day ended more than the lateness cut before this batch's earliest
+    arrival: deliveries come in arrival order, so any later row of that line
+    is late, set aside and never counted, whether or not it is recognised.
+    Records without a valid sale date are kept.
+    """
+    spark = batch.sparkSession
+    earliest = batch.select(F.to_date(F.min("Received_At"))).scalar()
+    horizon = F.date_sub(earliest, LATE_AFTER_DAYS + 1)
+    seen = read_batches(spark, state_root, "first_seen", FIRST_SEEN, below=batch_id)
+    # An empty batch has no earliest arrival and prunes nothing.
+    kept = seen.where(F.col("Sale_Date").isNull() | F.coalesce(F.col("Sale_Date") >= horizon, F.lit(True)))
+    parts = read_batches(spark, state_root, "daily_parts", DAILY_PARTS, below=batch_id)
+    summed = parts.groupBy("Date", "Product").agg(
+        F.sum("Units_Sold").cast("long").alias("Units_Sold"), F.sum("Line_Count").cast("long").alias("Line_Count"))
+    late = read_batches(spark, state_root, "late_lines", LATE_LINES, below=batch_id)
+    return snapshot_batches(spark, state_root, batch_id - 1, {
+        "first_seen": kept.sortWithinPartitions("Line_ID"),
+        "daily_parts": summed,
+        "late_lines": late,
+    })
+
+
+def apply_batch(batch: DataFrame, batch_id: int, products: DataFrame, state_root: str,
+                snapshot_every: int = SNAPSHOT_EVERY) -> bool:
     """Apply one micro-batch of raw lines; returns False if it was applied before."""
     spark = batch.sparkSession
+    if batch_id > 0 and batch_id % snapshot_every == 0:
+        snapshot_state(batch, batch_id, state_root)
     # Only state rows inside the batch's Line_ID range can match; the range is
     # pushed into the Parquet scan, and state files are sorted by Line_ID, so
     # row groups of older lines are skipped from their statistics.
@@ -88,7 +123,7 @@ def apply_batch(batch: DataFrame, batch_id: int, products: DataFrame, state_root
 
 
 def start(spark: SparkSession, source: str, products: DataFrame, state_root: str, checkpoint: str,
-          max_files_per_trigger: int | None = None) -> StreamingQuery:
+          max_files_per_trigger: int | None = None, snapshot_every: int = SNAPSHOT_EVERY) -> StreamingQuery:
     """Start the stream over delivery files under ``source`` (a folder or glob), processing what is there.
 
     Files are taken oldest first. The query stops when the available files
@@ -100,7 +135,7 @@ def start(spark: SparkSession, source: str, products: DataFrame, state_root: str
         reader = reader.option("maxFilesPerTrigger", max_files_per_trigger)
     lines = reader.parquet(source)
     return (
-        lines.writeStream.foreachBatch(lambda df, bid: apply_batch(df, bid, products, state_root))
+        lines.writeStream.foreachBatch(lambda df, bid: apply_batch(df, bid, products, state_root, snapshot_every))
         .option("checkpointLocation", checkpoint)
         .trigger(availableNow=True)
         .start()
@@ -121,9 +156,9 @@ def late_lines(spark: SparkSession, state_root: str) -> DataFrame:
 
 
 def run(spark: SparkSession, source: str, products: DataFrame, state_root: str, checkpoint: str,
-        max_files_per_trigger: int | None = None) -> DataFrame:
+        max_files_per_trigger: int | None = None, snapshot_every: int = SNAPSHOT_EVERY) -> DataFrame:
     """Consume everything available under ``source`` and return the daily result."""
-    query = start(spark, source, products, state_root, checkpoint, max_files_per_trigger)
+    query = start(spark, source, products, state_root, checkpoint, max_files_per_trigger, snapshot_every)
     query.awaitTermination()
     if query.exception() is not None:
         raise query.exception()

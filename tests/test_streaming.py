@@ -125,3 +125,28 @@ def test_compact_writes_the_current_history(spark, scratch, catalogue):
         sorted(tuple(r) for r in view.collect())
     beta = [r for r in view.collect() if r.Product == "Beta"]
     assert [(r.Record_ID, r.Units_Sold) for r in beta] == [(7, 1)]
+
+
+def test_snapshots_do_not_change_results(spark, scratch, catalogue):
+    base = spark.createDataFrame([(1, d("2024-08-31"), "Alpha", 40, Decimal("1.00"), 0)], schemas.HISTORY)
+    root = f"{scratch}/stream-snap"
+    # One delivery file per wave plus an empty delivery, one file per micro-batch,
+    # and a snapshot every second batch.
+    for i, wave in enumerate(WAVES):
+        spark.createDataFrame(wave, schemas.LINES).coalesce(1).write.mode("append").parquet(f"{root}/landing")
+        if i == 0:
+            spark.createDataFrame([], schemas.LINES).coalesce(1).write.mode("append").parquet(f"{root}/landing")
+    daily = daily_demand.run(spark, f"{root}/landing", catalogue, f"{root}/daily", f"{root}/daily-ckpt",
+                             max_files_per_trigger=1, snapshot_every=2)
+    assert sorted(tuple(r) for r in daily.collect()) == [
+        (d("2024-08-31"), "Alpha", 5, 1),
+        (d("2024-09-01"), "Alpha", 5, 2),
+        (d("2024-09-01"), "Beta", 1, 1),
+        (d("2024-09-02"), "Alpha", 1, 1),
+        (d("2024-09-03"), "Beta", 2, 1),
+    ]
+    upserted = history_upsert.run(spark, f"{root}/landing", catalogue, base, f"{root}/overlay", f"{root}/upsert",
+                                  f"{root}/upsert-ckpt", max_files_per_trigger=1, snapshot_every=2)
+    batch = load.run_merge(spark, base, _all_lines(spark), catalogue, f"{root}/batch", f"{root}/batch-q").history
+    ok, msg = rows_match([tuple(r)[1:] for r in upserted.collect()], [tuple(r)[1:] for r in batch.collect()])
+    assert ok, msg
