@@ -99,9 +99,9 @@ def apply_batch(batch: DataFrame, batch_id: int, products: DataFrame, state_root
     # Only state rows inside the batch's Line_ID range can match; the range is
     # pushed into the Parquet scan, and state files are sorted by Line_ID, so
     # row groups of older lines are skipped from their statistics.
-    lo, hi = batch.select(F.min("Line_ID")).scalar(), batch.select(F.max("Line_ID")).scalar()
+    lo, hi = batch.agg(F.min("Line_ID"), F.max("Line_ID")).first()
     seen = read_batches(spark, state_root, "first_seen", FIRST_SEEN, below=batch_id).where(
-        F.col("Line_ID").between(lo, hi)
+        F.col("Line_ID").between(F.lit(lo).cast("long"), F.lit(hi).cast("long"))
     )
     candidates = first_arrivals(check_lines(batch, products))
     firsts = candidates.join(seen.select("Line_ID"), "Line_ID", "left_anti").persist()
