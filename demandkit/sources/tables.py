@@ -109,15 +109,38 @@ def replace_table(df: DataFrame, path: str,
             fs, jpath = _hadoop_path(spark, location)
             fs.delete(jpath, True)  # the folder was created by this call
             raise
-    fs, jmarker = _hadoop_path(spark, _join(path, _COMMITS, f"{version:020d}"))
-    out = fs.create(jmarker, False)  # exclusive: a concurrent writer loses loudly
-    try:
-        out.write(bytearray(folder.encode("utf-8")))
-    finally:
-        out.close()
+    _commit_version(spark, path, version, folder)
     return written
 
 
+_COMMIT_ATTEMPTS = 20
+
+
+def _commit_version(spark: SparkSession, path: str, version: int, folder: str) -> int:
+    """Create the commit marker for ``folder`` with an exclusive create.
+
+    If another writer committed the same version number first, the next free
+    number is taken, so concurrent replacements serialise and the last commit
+    wins; readers always see one whole version.
+    """
+    for _ in range(_COMMIT_ATTEMPTS):
+        fs, jmarker = _hadoop_path(spark, _join(path, _COMMITS, f"{version:020d}"))
+        try:
+            out = fs.create(jmarker, False)
+        except Exception as error:
+            if "AlreadyExists" not in str(error) and not fs.exists(jmarker):
+                raise
+            versions = committed_versions(spark, path)
+            version = max(version, versions[-1] if versions else 0) + 1
+            continue
+        try:
+            out.write(bytearray(folder.encode("utf-8")))
+        finally:
+            out.close()
+        return version
+    raise RuntimeError(f"could not commit a new version of {path} after {_COMMIT_ATTEMPTS} attempts")
+
+
 class DemandTables:
     """The four demand tables stored as ``<root>/<name>.parquet``."""
 

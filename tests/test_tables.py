@@ -64,3 +64,15 @@ def test_published_table_follows_commits(spark, scratch, tiny_history):
     publish_table(spark, "demand_test.demand_history", target, schemas.HISTORY)
     assert spark.sql("SELECT count(*) AS n FROM demand_test.demand_history").first().n == 3
     assert spark.table("demand_test.demand_history").schema == schemas.HISTORY
+
+
+def test_racing_commit_takes_the_next_version(spark, scratch, tiny_history):
+    from demandkit.sources.tables import _commit_version, current_location
+
+    target = f"{scratch}/tables/racing"
+    replace_table(tiny_history, target)
+    # A competing writer already took version 2: this commit lands as version 3.
+    replace_table(tiny_history.limit(1), target)
+    assert _commit_version(spark, target, 2, "v-racing") == 3
+    assert committed_versions(spark, target) == [1, 2, 3]
+    assert current_location(spark, target).endswith("/v-racing")
