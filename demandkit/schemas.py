@@ -52,7 +52,7 @@ PRODUCTS = T.StructType(
     ]
 )
 
-# Longest product name the history table accepts (VARCHAR(50) in the original store).
+# Longest product name the history table accepts (a VARCHAR(50) column).
 MAX_PRODUCT_LENGTH = 50
 
 HISTORY_COLUMNS = [f.name for f in HISTORY.fields]
