@@ -372,12 +372,13 @@ FROM demand_history
 """
 
 
-def approx_demand_quantiles(h: DataFrame, accuracy: int = 10000) -> DataFrame:
+def approx_demand_quantiles(h: DataFrame, accuracy: int = 1000) -> DataFrame:
     """Approximate P50/P90/P99 of daily units per product.
 
     ``percentile_approx`` keeps a mergeable sketch per group, so it is a
-    partial aggregate; with ``accuracy`` 10000 the rank error is at most
-    n / 10000, well inside 1% of n.
+    partial aggregate; with ``accuracy`` 1000 the rank error is at most
+    n / 1000, a tenth of the 1% a service-level report can tolerate, while
+    each product's sketch stays small.
     """
     units = F.col("Units_Sold")
     q = h.where(F.col("Product").isNotNull() & units.isNotNull()).groupBy("Product").agg(
