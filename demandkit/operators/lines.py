@@ -68,14 +68,14 @@ def validate_demand_lines(lines: DataFrame, products: DataFrame) -> DataFrame:
     return check_lines(lines, products).select(*VALIDATED_COLUMNS)
 
 
-VALIDATE_DEMAND_LINES_SQL = """
+CHECKED_LINES_SQL = """
 WITH l AS (SELECT *, trim(Date) AS d, trim(Product) AS p FROM demand_lines),
      k AS (SELECT DISTINCT Product FROM products WHERE Product IS NOT NULL),
      v AS (SELECT l.*, CASE WHEN regexp_full_match(d, '[0-9]{4}-[0-9]{2}-[0-9]{2}')
                            THEN CAST(try_strptime(d, '%Y-%m-%d') AS DATE) END AS Sale_Date,
                   k.Product IS NOT NULL AS known
            FROM l LEFT JOIN k ON l.p = k.Product)
-SELECT Line_ID, Batch_ID, Received_At, Sale_Date, p AS Product, Units_Sold, Unit_Price,
+SELECT Line_ID, Batch_ID, Received_At, Sale_Date, p AS Product, Units_Sold, Unit_Price, Channel, Order_Ref,
        CASE WHEN Sale_Date IS NULL THEN 'bad_date'
             WHEN p IS NULL OR p = '' OR length(p) > 50 THEN 'bad_product'
             WHEN NOT known THEN 'unknown_product'
@@ -84,6 +84,11 @@ SELECT Line_ID, Batch_ID, Received_At, Sale_Date, p AS Product, Units_Sold, Unit
 FROM v
 """
 
+VALIDATE_DEMAND_LINES_SQL = f"""
+SELECT Line_ID, Batch_ID, Received_At, Sale_Date, Product, Units_Sold, Unit_Price, Reason
+FROM ({CHECKED_LINES_SQL}) c
+"""
+
 
 def reason_counts(checked: DataFrame) -> DataFrame:
     """Row count per validation outcome (``Reason`` NULL means valid)."""
@@ -260,3 +265,41 @@ LINE_REJECTIONS_BY_DELIVERY_SQL = f"""
 SELECT v.Batch_ID, v.Reason, count(*) AS Rows, min(v.Received_At) AS Received_At
 FROM ({VALIDATE_DEMAND_LINES_SQL}) v WHERE v.Reason IS NOT NULL GROUP BY 1, 2
 """
+
+
+def channel_mix_by_month(lines: DataFrame, products: DataFrame) -> DataFrame:
+    """Per sale month and channel: lines, units, exact revenue and the channel's share of the month's units.
+
+    Uses the current, valid version of every line; a NULL channel is its own
+    group. The monthly total is a second, tiny aggregate joined back on the
+    month, so no window spans a whole month of lines.
+    """
+    valid = valid_current_lines(lines, products).withColumn("Month", F.date_format("Sale_Date", "yyyy-MM"))
+    cents = F.col("Units_Sold").cast("long") * line_cents(F.col("Unit_Price"))
+    mix = valid.groupBy("Month", "Channel").agg(
+        F.count(F.lit(1)).alias("Lines"),
+        F.sum(F.col("Units_Sold").cast("long")).alias("Units_Sold"),
+        F.sum(cents).alias("__cents"),
+    )
+    totals = mix.groupBy("Month").agg(F.sum("Units_Sold").alias("__month_units"))
+    return mix.join(totals, "Month").select(
+        "Month", "Channel", "Lines", "Units_Sold",
+        (F.col("__cents").cast("decimal(20,0)") / 100).cast("decimal(20,2)").alias("Revenue"),
+        F.try_divide(F.col("Units_Sold").cast("double"), F.col("__month_units").cast("double")).alias("Unit_Share"),
+    )
+
+
+CHANNEL_MIX_BY_MONTH_SQL = f"""
+WITH v AS ({CHECKED_LINES_SQL}),
+     c AS (SELECT * FROM (SELECT *, row_number() OVER (PARTITION BY Line_ID ORDER BY Received_At DESC, Batch_ID DESC) AS rn
+                          FROM v) t WHERE rn = 1 AND Reason IS NULL),
+     m AS (SELECT strftime(Sale_Date, '%Y-%m') AS Month, Channel, count(*) AS Lines,
+                  CAST(sum(Units_Sold) AS BIGINT) AS Units_Sold,
+                  sum(CAST(Units_Sold AS HUGEINT) * CAST(round(CAST(Unit_Price AS DECIMAL(38, 10)), 2) * 100 AS HUGEINT)) AS cents
+           FROM c GROUP BY 1, 2)
+SELECT Month, Channel, Lines, Units_Sold,
+       CAST(CAST(cents AS DECIMAL(20, 0)) * CAST(0.01 AS DECIMAL(3, 2)) AS DECIMAL(20, 2)) AS Revenue,
+       CASE WHEN sum(Units_Sold) OVER (PARTITION BY Month) <> 0
+            THEN Units_Sold / sum(Units_Sold) OVER (PARTITION BY Month) END AS Unit_Share
+FROM m
+"""

@@ -388,6 +388,12 @@ def line_rejections_by_delivery(spark: SparkSession, root: str) -> DataFrame:
     return lines.line_rejections_by_delivery(t.lines(), t.products())
 
 
+def channel_mix_by_month(spark: SparkSession, root: str) -> DataFrame:
+    """Monthly lines, units, revenue and unit share per sales channel."""
+    t = _t(spark, root)
+    return lines.channel_mix_by_month(t.lines(), t.products())
+
+
 def late_line_report(spark: SparkSession, root: str) -> DataFrame:
     """Per sale day: distinct lines, late lines and the worst arrival delay."""
     return lines.late_line_report(_t(spark, root).lines())

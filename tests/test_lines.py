@@ -138,3 +138,19 @@ def test_rejections_match_sql(spark, data_dir, scale):
     ok, msg = compare(L.line_rejections_by_delivery(t.lines(), t.products()), duck(root),
                       L.LINE_REJECTIONS_BY_DELIVERY_SQL)
     assert ok, msg
+
+
+@pytest.mark.parametrize("scale", ["sf0.001", "odd"])
+def test_channel_mix_matches_sql(spark, data_dir, scale):
+    from demandkit.sources import DemandTables
+
+    root = f"{data_dir}/{scale}"
+    t = DemandTables(spark, root)
+    ok, msg = compare(L.channel_mix_by_month(t.lines(), t.products()), duck(root), L.CHANNEL_MIX_BY_MONTH_SQL)
+    assert ok, msg
+
+
+def test_channel_mix_shares(odd_lines, catalogue):
+    rows = L.channel_mix_by_month(odd_lines, catalogue).collect()
+    assert sum(r.Unit_Share for r in rows if r.Month == "2024-09") == pytest.approx(1.0)
+    assert {r.Channel for r in rows} >= {"web", "store", None}
