@@ -27,18 +27,47 @@ VALIDATED_COLUMNS = [
 ]
 
 
+# Catalogues with up to this many names are broadcast to every task (a few
+# tens of MB at most); larger ones are joined with a salted shuffle.
+BROADCAST_NAMES_LIMIT = 250_000
+# Salt buckets for the shuffle lookup: a product carrying a large share of
+# all lines is spread over this many tasks.
+SALT_BUCKETS = 32
+
+
 def catalogue_names(products: DataFrame) -> DataFrame:
     """Distinct catalogue product names, as the lookup side of the product rule."""
     return products.select(F.col("Product").alias("__known")).where(F.col("__known").isNotNull()).distinct()
 
 
-def check_lines(lines: DataFrame, products: DataFrame) -> DataFrame:
+def lookup_catalogue(staged: DataFrame, products: DataFrame,
+                     broadcast_limit: int = BROADCAST_NAMES_LIMIT) -> DataFrame:
+    """Left-join lines (trimmed ``Product``) to the catalogue names, adding ``__known``.
+
+    The names are counted first. Within ``broadcast_limit`` they are
+    broadcast, so the lines are never shuffled for the lookup. Beyond it each
+    line gets a salt hashed from its identity and every name is repeated once
+    per salt, so the rows of one hot product are split over ``SALT_BUCKETS``
+    join tasks instead of one. Names are distinct, so no line is multiplied.
+    """
+    names = catalogue_names(products)
+    on_name = F.col("Product") == F.col("__known")
+    if names.count() <= broadcast_limit:
+        return staged.join(F.broadcast(names), on_name, "left")
+    salt = F.pmod(F.xxhash64("Line_ID", "Batch_ID", "Received_At"), F.lit(SALT_BUCKETS)).cast("int")
+    salted = names.select("__known", F.explode(F.sequence(F.lit(0), F.lit(SALT_BUCKETS - 1))).alias("__nsalt"))
+    joined = staged.withColumn("__salt", salt).join(
+        salted, on_name & (F.col("__salt") == F.col("__nsalt")), "left"
+    )
+    return joined.drop("__salt", "__nsalt")
+
+
+def check_lines(lines: DataFrame, products: DataFrame,
+                broadcast_limit: int = BROADCAST_NAMES_LIMIT) -> DataFrame:
     """Every raw line with ``Sale_Date``, trimmed ``Product``, ``Reason`` and the raw text kept.
 
-    The catalogue lookup is a left join on the trimmed name. The catalogue is
-    deduplicated first, so the join never multiplies lines; adaptive execution
-    broadcasts it while it is small and splits a hot product's partition when
-    it is not.
+    The product rule looks the trimmed name up in the catalogue
+    (``lookup_catalogue``); the other rules are plain column expressions.
     """
     raw_product = F.col("Product")
     name = F.trim(raw_product)
@@ -48,7 +77,7 @@ def check_lines(lines: DataFrame, products: DataFrame) -> DataFrame:
         parse_iso_date("Date").alias("Sale_Date"),
         name.alias("Product"),
     )
-    looked_up = staged.join(catalogue_names(products), F.col("Product") == F.col("__known"), "left")
+    looked_up = lookup_catalogue(staged, products, broadcast_limit)
     reason = (
         F.when(F.col("Sale_Date").isNull(), F.lit("bad_date"))
         .when(

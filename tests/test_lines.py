@@ -3,7 +3,7 @@ import datetime as dt
 import pytest
 
 from demandkit.operators import lines as L
-from tests.oracle import compare, duck
+from tests.oracle import compare, duck, rows_match
 
 SQL_CASES = {
     "validate_demand_lines": (lambda t: L.validate_demand_lines(t.lines(), t.products()), L.VALIDATE_DEMAND_LINES_SQL),
@@ -154,3 +154,15 @@ def test_channel_mix_shares(odd_lines, catalogue):
     rows = L.channel_mix_by_month(odd_lines, catalogue).collect()
     assert sum(r.Unit_Share for r in rows if r.Month == "2024-09") == pytest.approx(1.0)
     assert {r.Channel for r in rows} >= {"web", "store", None}
+
+
+def test_salted_lookup_equals_broadcast_lookup(spark, data_dir):
+    from demandkit.sources import DemandTables
+
+    t = DemandTables(spark, f"{data_dir}/odd")
+    broadcast = L.check_lines(t.lines(), t.products()).select(*L.VALIDATED_COLUMNS)
+    salted = L.check_lines(t.lines(), t.products(), broadcast_limit=0).select(*L.VALIDATED_COLUMNS)
+    plan = salted._jdf.queryExecution().executedPlan().toString()
+    assert "__salt" in plan
+    ok, msg = rows_match([tuple(r) for r in broadcast.collect()], [tuple(r) for r in salted.collect()])
+    assert ok, msg
