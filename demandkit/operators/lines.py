@@ -44,7 +44,7 @@ def lookup_catalogue(staged: DataFrame, products: DataFrame,
                      broadcast_limit: int = BROADCAST_NAMES_LIMIT) -> DataFrame:
     """Left-join lines (trimmed ``Product``) to the catalogue names, adding ``__known``.
 
-    The names are counted first. Within ``broadcast_limit`` they are
+    The catalogue is counted first. Within ``broadcast_limit`` names they are
     broadcast, so the lines are never shuffled for the lookup. Beyond it each
     line gets a salt hashed from its identity and every name is repeated once
     per salt, so the rows of one hot product are split over ``SALT_BUCKETS``
@@ -52,7 +52,8 @@ def lookup_catalogue(staged: DataFrame, products: DataFrame,
     """
     names = catalogue_names(products)
     on_name = F.col("Product") == F.col("__known")
-    if names.count() <= broadcast_limit:
+    # Non-NULL catalogue rows bound the distinct names; counting them needs no shuffle.
+    if products.where(F.col("Product").isNotNull()).count() <= broadcast_limit:
         return staged.join(F.broadcast(names), on_name, "left")
     salt = F.pmod(F.xxhash64("Line_ID", "Batch_ID", "Received_At"), F.lit(SALT_BUCKETS)).cast("int")
     salted = names.select("__known", F.explode(F.sequence(F.lit(0), F.lit(SALT_BUCKETS - 1))).alias("__nsalt"))
