@@ -204,9 +204,15 @@ FROM demand_predictions
 
 
 def latest_run_predictions(p: DataFrame) -> DataFrame:
-    """Rows written on the calendar day of the latest Execution_Date; NULL stamps are dropped."""
-    latest_day = p.select(F.to_date(F.max("Execution_Date"))).scalar()
-    return p.where(F.to_date("Execution_Date") == latest_day).select(*PREDICTION_COLUMNS)
+    """Rows written on the calendar day of the latest Execution_Date; NULL stamps are dropped.
+
+    The day is a half-open range on the raw timestamp, so the filter reaches
+    the Parquet scan instead of being applied to every row after reading.
+    """
+    day_start = p.select(F.to_timestamp_ntz(F.to_date(F.max("Execution_Date")))).scalar()
+    stamp = F.col("Execution_Date")
+    next_day = day_start + F.expr("INTERVAL 1 DAY")
+    return p.where((stamp >= day_start) & (stamp < next_day)).select(*PREDICTION_COLUMNS)
 
 
 LATEST_RUN_PREDICTIONS_SQL = """
