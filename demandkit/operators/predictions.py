@@ -8,6 +8,8 @@ views ``demand_predictions`` and ``demand_history``.
 
 from __future__ import annotations
 
+import datetime as dt
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -20,6 +22,16 @@ def _pred_sum() -> F.Column:
     return F.sum(F.col("Predicted_Units").cast("long"))
 
 
+def with_execution_date(df: DataFrame, at: dt.datetime | None = None) -> DataFrame:
+    """Stamp every row with one ``Execution_Date`` (TIMESTAMP_NTZ, UTC): ``at``, or the time of this call.
+
+    The value is a literal fixed when the plan is built, so every row of a
+    run carries the same stamp however the write is split into tasks.
+    """
+    stamp = (at or dt.datetime.now(dt.timezone.utc).replace(tzinfo=None)).isoformat(sep=" ")
+    return df.withColumn("Execution_Date", F.lit(stamp).cast("timestamp_ntz"))
+
+
 def preview_predictions(p: DataFrame, k: int = 10) -> DataFrame:
     """The k rows with the smallest Prediction_ID (a top-k, not a full sort)."""
     return p.orderBy("Prediction_ID").limit(k)

@@ -15,6 +15,7 @@ from pyspark.sql import functions as F
 
 from demandkit import schemas
 from demandkit.operators.numbering import with_consecutive_ids
+from demandkit.operators.predictions import with_execution_date
 from demandkit.sources.tables import TableCheckError, replace_table
 
 
@@ -64,15 +65,11 @@ def write_predictions(df: DataFrame, target: str, at: dt.datetime | None = None)
     input has it), and every row gets the same ``Execution_Date``: ``at``, or
     the current UTC time of this call.
     """
-    stamp = (at or dt.datetime.now(dt.timezone.utc).replace(tzinfo=None)).isoformat(sep=" ")
     keep = ["Date", "Product", "Predicted_Units"] + (["Record_ID"] if "Record_ID" in df.columns else [])
     typed = df.select(*[F.col(c) for c in keep]).select(
         *_typed(df.select(*keep), schemas.PREDICTIONS), *([F.col("Record_ID")] if "Record_ID" in keep else [])
     )
     order = _order() + ([F.col("Record_ID").asc()] if "Record_ID" in keep else [])
     numbered = with_consecutive_ids(typed, order, "Prediction_ID")
-    rows = numbered.select(
-        "Prediction_ID", "Date", "Product", "Predicted_Units",
-        F.lit(stamp).cast("timestamp_ntz").alias("Execution_Date"),
-    )
+    rows = with_execution_date(numbered.select("Prediction_ID", "Date", "Product", "Predicted_Units"), at)
     return replace_table(rows, target, sort_within_partitions=["Date", "Product"])

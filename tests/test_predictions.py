@@ -91,3 +91,12 @@ def test_latest_run_drops_older_runs(spark):
             (4, d("2024-01-03"), "A", 2, None)]
     got = P.latest_run_predictions(spark.createDataFrame(rows, schemas.PREDICTIONS)).collect()
     assert sorted(r.Prediction_ID for r in got) == [2, 3]
+
+
+def test_execution_date_is_one_stamp(spark):
+    import datetime as dt
+
+    df = spark.range(50).repartition(7)
+    at = dt.datetime(2025, 1, 2, 3, 10, 5)
+    assert {r.Execution_Date for r in P.with_execution_date(df, at).collect()} == {at}
+    assert len({r.Execution_Date for r in P.with_execution_date(df).collect()}) == 1
