@@ -4,8 +4,8 @@ Each text, stripped of white space, is cut where its own content says so: at
 the first sentence end after ``CHUNK_LEAST`` characters. The ordered list of
 chunk identifiers is the text's recipe. Only recipes are grouped, so a long
 document crosses the network as a few short identifiers however often it is
-compared. For recipes that occur more than once the chunk contents behind each
-identifier are compared too, once per distinct content.
+compared. A second hash of every chunk verifies that no identifier stands for
+two different contents.
 """
 
 from __future__ import annotations
@@ -40,26 +40,26 @@ def exact_duplicates(docs: DataFrame) -> DataFrame:
     empty result.
     """
     chunks = F.regexp_extract_all(normalised(F.col("text")), F.lit(_CHUNK), F.lit(0))
-    recipes = saved(docs.select(
+    cut = saved(docs.select(
         "doc_id", F.char_length(F.coalesce("text", F.lit(""))).alias("length"),
-        F.array_join(F.transform(chunks, lambda c: F.sha2(c, 256)), "").alias("recipe")), "recipes")
+        F.transform(chunks, lambda c: F.struct(
+            F.sha2(c, 256).alias("identifier"), F.xxhash64(c).alias("witness"))).alias("chunks")), "chunks")
+    _verify_identifiers(cut)
+    recipes = cut.select("doc_id", "length", F.array_join("chunks.identifier", "").alias("recipe"))
     groups = recipes.groupBy("recipe").agg(
         F.count(F.lit(1)).alias("group_size"),
         F.max(F.struct("length", (-F.col("doc_id")).alias("first"))).alias("best"))
     groups = saved(groups.where("group_size > 1").select(
         "recipe", "group_size", (-F.col("best.first")).alias("keep_id")), "groups")
-    found = saved(salted_join(recipes, groups, "recipe", "doc_id", "left").select(
+    found = (salted_join(recipes, groups, "recipe", "doc_id", "left").select(
         "doc_id", F.coalesce("keep_id", "doc_id").alias("keep_id"),
-        F.coalesce("group_size", F.lit(1)).cast("long").alias("group_size")), "found")
-    _verify_identifiers(docs, found.where("group_size > 1"))
+        F.coalesce("group_size", F.lit(1)).cast("long").alias("group_size")))
     return found.withColumn("kept", F.col("keep_id") == F.col("doc_id"))
 
 
-def _verify_identifiers(docs: DataFrame, repeated: DataFrame) -> None:
-    """Fail the job if one identifier stands for two different chunks of the repeated documents."""
-    chunks = (docs.join(repeated.select("doc_id"), "doc_id")
-              .select(F.explode(F.regexp_extract_all(normalised(F.col("text")), F.lit(_CHUNK), F.lit(0))).alias("chunk"))
-              .select("chunk", F.sha2("chunk", 256).alias("identifier")).distinct())
-    clash = chunks.groupBy("identifier").agg(F.count(F.lit(1)).alias("contents")).where("contents > 1")
+def _verify_identifiers(cut: DataFrame) -> None:
+    """Fail the job if one identifier stands for chunks that a second, independent hash tells apart."""
+    clash = (cut.select(F.explode("chunks").alias("chunk")).groupBy("chunk.identifier")
+             .agg(F.min("chunk.witness").alias("low"), F.max("chunk.witness").alias("high")).where("low <> high"))
     if not clash.isEmpty():
         raise ValueError("two different chunks share an identifier; their documents can't be told apart")
