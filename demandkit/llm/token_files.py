@@ -13,6 +13,7 @@ that even a document of a few words compresses well and can be read alone.
 
 from __future__ import annotations
 
+import functools
 import hashlib
 import os
 import struct
@@ -33,7 +34,8 @@ _HEADER, _FOOTER = "<8sI32s", "<QQ"
 #: The dictionary is trained on at most this many documents and has at most this many bytes.
 SAMPLE_DOCUMENTS, DICTIONARY_BYTES = 2_000, 64 << 10
 #: Documents per shard on average, and words that a task remembers the ids of.
-SHARD_DOCUMENTS, REMEMBERED = 20_000, 400_000
+SHARD_DOCUMENTS, REMEMBERED = 20_000, 600_000
+_TEXTS, _WORDS = 256, 2_000  # encoded at a time
 
 
 class WordEncoder:
@@ -52,46 +54,59 @@ class WordEncoder:
         self.dtype = np.dtype("<u2" if max(self.tokenizer.get_vocab_size(), end_id + 1) <= 1 << 16 else "<u4")
         self.end = np.array([end_id], self.dtype).tobytes()
         self.added = [t.content for t in self.tokenizer.get_added_tokens_decoder().values()]
-        self.known: dict[str, bytes] = {}
+        self.known: dict[str, bytes] = {"": b""}
+        # Byte-level vocabularies write a space as this letter; it only occurs where a word starts.
+        self.spaced = np.zeros(self.tokenizer.get_vocab_size(), dtype=bool)
+        self.spaced[[i for token, i in self.tokenizer.get_vocab().items() if token[0] == "\u0120"]] = True
 
     def _pack(self, ids: list[int]) -> bytes:
         return np.array(ids, dtype=self.dtype).tobytes()
 
-    def _learn(self, words: list[str]) -> None:
-        """Encode new words, most of them in one run: a word with its leading space is a unit of its own."""
-        if len(self.known) > REMEMBERED:
-            self.known.clear()
-        joined = [w for w in words if len(w) > 1 and w[0] == " " and not w[-1].isspace()]
-        for word in set(words).difference(joined):
-            self.known[word] = self._pack(self.tokenizer.encode(word, add_special_tokens=False).ids)
-        for at in range(0, len(joined), 2_000):
-            part = joined[at:at + 2_000]
-            encoding = self.tokenizer.encode("".join(part), add_special_tokens=False)
-            ends = np.cumsum([len(w) for w in part])
-            ids = np.array(encoding.ids, dtype=self.dtype)
-            cuts = np.searchsorted(np.array(encoding.offsets)[:, 1], ends, side="right")
-            begin = 0
-            for word, cut in zip(part, cuts.tolist()):
-                self.known[word] = ids[begin:cut].tobytes()
-                begin = cut
+    def _whole(self, text: str) -> bytes:
+        return self._pack(self.tokenizer.encode(text, add_special_tokens=False).ids)
+
+    def _learn(self, words: set[str]) -> None:
+        """Encode new words: most of them in long runs, cut again where a word's space shows."""
+        # A comma or full stop after a letter is always encoded by itself.
+        ended = {w for w in words if w[-1] in ",." and w[-2:-1].isalpha()}
+        wanted = {w for w in words | {w[:-1] for w in ended} | {",", "."} if w not in ended and w not in self.known}
+        joined = [w for w in wanted if w[0] == " " and w[-1] > " " and not w[-1].isspace()]
+        for word in wanted.difference(joined):
+            self.known[word] = self._whole(word)
+        for at in range(0, len(joined), _WORDS):
+            part = joined[at:at + _WORDS]
+            ids = np.array(self.tokenizer.encode_batch_fast(["".join(part)], add_special_tokens=False)[0].ids)
+            cuts = np.flatnonzero(self.spaced[ids]).tolist()
+            if len(cuts) != len(part):
+                self.known.update((w, self._whole(w)) for w in part)
+                continue
+            packed, width = ids.astype(self.dtype).tobytes(), self.dtype.itemsize
+            for word, begin, end in zip(part, cuts, [*cuts[1:], len(ids)]):
+                self.known[word] = packed[width * begin:width * end]
+        for word in ended:
+            self.known[word] = self.known[word[:-1]] + self.known[word[-1]]
 
     def encode(self, texts: list[str]) -> list[bytes]:
         """Serialised ids of each text, with the end id appended."""
-        units: list[list[str] | None] = []
-        for text in texts:
-            if not text or "  " in text or any(t in text for t in self.added):
-                units.append(None)
-            else:
-                first, *rest = text.split(" ")
-                units.append([first] * bool(first) + [f" {w}" for w in rest])
-        new = {w for u in units if u for w in u if w not in self.known}
+        return [ids for at in range(0, len(texts), _TEXTS) for ids in self._encode(texts[at:at + _TEXTS])]
+
+    def _encode(self, texts: list[str]) -> list[bytes]:
+        if len(self.known) > REMEMBERED:
+            self.known = {"": b""}
+        # A unit is a word with the space before it; texts that can't be cut this way have none.
+        units = [t.replace(" ", "\0 ").split("\0") if t and "  " not in t and "\0" not in t
+                 and not any(a in t for a in self.added) else None for t in texts]
+        new = {w for u in units if u for w in set(u).difference(self.known)}
         if new:
-            self._learn(list(new))
-            if any(w not in self.known for u in units if u for w in u):  # forgotten to make room
-                self._learn(list({w for u in units if u for w in u if w not in self.known}))
-        known = self.known
-        return [(self._pack(self.tokenizer.encode(t, add_special_tokens=False).ids) if u is None
-                 else b"".join([known[w] for w in u])) + self.end for t, u in zip(texts, units)]
+            self._learn(new)
+        return [(self._whole(t) if u is None else b"".join(map(self.known.__getitem__, u))) + self.end
+                for t, u in zip(texts, units)]
+
+
+@functools.lru_cache(maxsize=1)
+def word_encoder(path: str, end_id: int) -> WordEncoder:
+    """The process's encoder, so that later tasks know the words of earlier ones."""
+    return WordEncoder(path, end_id)
 
 
 def train_dictionary(docs: DataFrame, tokenizer: str, end_id: int) -> bytes:
@@ -99,7 +114,7 @@ def train_dictionary(docs: DataFrame, tokenizer: str, end_id: int) -> bytes:
     total = docs.count()
     wanted = docs.where(F.pmod(F.xxhash64("doc_id"), F.lit(max(1, total // SAMPLE_DOCUMENTS))) == 0)
     texts = [r[0] or "" for r in wanted.select(F.substring("text", 1, 20_000)).limit(SAMPLE_DOCUMENTS).collect()]
-    samples = WordEncoder(tokenizer, end_id).encode(texts)
+    samples = word_encoder(tokenizer, end_id).encode(texts)
     try:
         return zstandard.train_dictionary(DICTIONARY_BYTES, samples).as_bytes()
     except zstandard.ZstdError:  # fewer documents than a dictionary can be trained on
@@ -125,7 +140,7 @@ def write_token_files(docs: DataFrame, folder: str, tokenizer: str, end_id: int)
         index, at, out, path = [], struct.calcsize(_HEADER), None, f"{folder}/{uuid.uuid4().hex}.ids"
         for frame in frames:
             if out is None:
-                encoder, packer = WordEncoder(tokenizer, end_id), zstandard.ZstdCompressor(3, dict_data=shared)
+                encoder, packer = word_encoder(tokenizer, end_id), zstandard.ZstdCompressor(3, dict_data=shared)
                 store, inner = file_store(path)
                 out = store.open_output_stream(inner, compression=None)
                 out.write(struct.pack(_HEADER, MAGIC, VERSION, hashlib.sha256(dictionary).digest()))
