@@ -88,7 +88,8 @@ def write_archives(pages: DataFrame, folder: str, revisit_least: int = 0) -> Dat
                         "revisit", row.page_id, row.url, row.digest, row.size, int(row.response)), b"")
                     out.write(record)
                     size += len(record)
-        yield pd.DataFrame({"path": [f"{folder}/{name}"] * bool(size), "bytes": [size] * bool(size)})
+        if size:
+            yield pd.DataFrame({"path": [f"{folder}/{name}"], "bytes": [size]})
 
     return saved(roles.mapInPandas(write, "path string, bytes long"), "archives")
 
@@ -131,7 +132,8 @@ def _candidates(frames: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
                     if after is not None:
                         leaves[at] = leaves.get(after, after if after >= stop else -1)
             kept = {k: v for k, v in leaves.items() if v >= 0}
-            yield pd.DataFrame({"path": path, "at": list(kept.keys()), "leaves": list(kept.values())})
+            if kept:
+                yield pd.DataFrame({"path": path, "at": list(kept.keys()), "leaves": list(kept.values())})
 
 
 def _entries(archives: DataFrame, range_bytes: int) -> DataFrame:
@@ -193,7 +195,8 @@ def _records(frames: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
                     if held > BATCH_BYTES:
                         yield pd.DataFrame(rows, columns=columns)
                         rows, held = [], 0
-            yield pd.DataFrame(rows, columns=columns)
+            if rows:
+                yield pd.DataFrame(rows, columns=columns)
 
 
 def read_archives(archives: DataFrame, range_bytes: int = RANGE_BYTES) -> DataFrame:
