@@ -129,15 +129,18 @@ def learn_languages(labelled: DataFrame) -> ByteNetwork | None:
     a hash of their id.
     """
     labelled = labelled.where("lang IS NOT NULL").where(F.col("text").rlike(r"\p{L}"))
-    counts = labelled.groupBy("lang").agg(F.count(F.lit(1)).alias("n")).withColumnRenamed("lang", "of")
+    # One number per language, as the network has one output for each.
+    counts = dict(labelled.groupBy("lang").count().collect())
+    if not counts:
+        return None
     # First thin each language out to a few times the sample, then take the sample exactly.
-    draw = F.pmod(F.xxhash64("doc_id"), F.lit(1 << 40))
-    thinned = (labelled.select("doc_id", "lang", "text", draw.alias("draw")).join(counts, F.col("lang") == F.col("of"))
-               .where(F.col("draw") * F.col("n") <= float(4 * SAMPLE_DOCUMENTS) * (1 << 40)))
+    draw, space = F.pmod(F.xxhash64("doc_id"), F.lit(1 << 40)), float(1 << 40)
+    bounds = F.create_map(*(F.lit(x) for lang, n in counts.items() for x in (lang, 4 * SAMPLE_DOCUMENTS * space / n)))
+    thinned = labelled.select("doc_id", "lang", "text", draw.alias("draw")).where(F.col("draw") <= bounds[F.col("lang")])
     rank = F.row_number().over(Window.partitionBy("lang").orderBy("draw", "doc_id"))
     rows = (thinned.withColumn("rank", rank).where(F.col("rank") <= SAMPLE_DOCUMENTS)
             .select("lang", F.substring("text", 1, 50_000).alias("text")).orderBy("lang", "rank").collect())
-    return train([r["text"] for r in rows], [r["lang"] for r in rows]) if rows else None
+    return train([r["text"] for r in rows], [r["lang"] for r in rows])
 
 
 def identify_languages(docs: DataFrame, network: ByteNetwork | None) -> DataFrame:
