@@ -205,7 +205,7 @@ def _prefix_pairs(docs: DataFrame, open_docs: DataFrame) -> DataFrame:
     tokens = saved(tokens, "tokens")
     counted = saved(tokens.groupBy("token").agg(
         F.count(F.lit(1)).alias("df"), F.min("part").alias("low"), F.max("part").alias("high")), "frequencies")
-    ranked = salted_join(tokens, counted, "token", "doc_id").withColumn(
+    ranked = tokens.join(counted, "token").withColumn(
         "place", F.row_number().over(Window.partitionBy("doc_id").orderBy("df", "token")))
     # The smallest partner still worth comparing has PERCENT of this set's size.
     first = saved(ranked.where(f"100 * (place - 1) <= {100 - PERCENT} * n AND low < high")
