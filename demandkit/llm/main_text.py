@@ -71,22 +71,26 @@ def _collect(node: Node, wrapper: dict | None, wanted: bool, in_main: bool, piec
         ours = [wrapper_of(*run) for run in found] if [r[0] for r in found] != [w["label"] for w in wrapper["inside"]] else None
         same = ((i, i) for i in range(len(found))) if ours is None else pairs(ours, wrapper["inside"])
         known = {id(n): wrapper["inside"][b] for a, b in same for n in found[a][1]}
+    own = [c for c in node.inside if isinstance(c, str) and c.strip()]
+    # Where part of an element's own text varies, all of it is content, the words in its inline elements too.
+    template = bool(own) and wrapper is not None and not in_main and all(_constant(t, wrapper) for t in own)
     for child in node.inside:
         if isinstance(child, str):
-            if wanted and not (wrapper and not in_main and _constant(child, wrapper)):
+            if wanted and not template:
                 pieces.append(child)
             continue
         gap = "" if is_inline(child.tag) else " "
         pieces.append(gap)
         if not _aside(child, in_main):
             main = in_main or child.tag in _MAIN_TAGS
-            _collect(child, known.get(id(child)), wanted or main, main, pieces)
+            part = None if own and not template and is_inline(child.tag) else known.get(id(child))
+            _collect(child, part, wanted or main, main, pieces)
         pieces.append(gap)
 
 
 def _constant(text: str, wrapper: dict) -> bool:
     """Whether a text stands at this place on all of the host's pages that have the place."""
-    return bool(wrapper["texts"]) and wrapper["pages"] >= LEAST_PAGES and text.strip() != "" \
+    return bool(wrapper["texts"]) and wrapper["pages"] >= LEAST_PAGES \
         and wrapper["texts"].get(text_key(text)) == wrapper["pages"]
 
 
