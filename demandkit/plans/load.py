@@ -15,6 +15,7 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from demandkit import schemas
 from demandkit.operators.lines import (
     VALIDATED_COLUMNS,
     check_lines,
@@ -23,8 +24,8 @@ from demandkit.operators.lines import (
     valid_current_lines,
 )
 from demandkit.operators.upsert import merge_into_history, number_history, to_history_rows
-from demandkit.schemas import LINE_COLUMNS
-from demandkit.sources.tables import DemandTables, replace_table
+from demandkit.schemas import LINE_COLUMNS, MAX_PRODUCT_LENGTH
+from demandkit.sources.tables import DemandTables, committed_versions, create_tables, publish_table, replace_table
 from demandkit.sources.writers import check_history_rows
 
 log = logging.getLogger(__name__)
@@ -102,12 +103,15 @@ def run_load(spark: SparkSession, lines: DataFrame, products: DataFrame, target:
 
 def run_merge(spark: SparkSession, history: DataFrame, lines: DataFrame, products: DataFrame,
               target: str, quarantine_target: str) -> LoadResult:
+    # A merge derived from an older version must not undo another writer's rows.
+    based_on = max(committed_versions(spark, target), default=0)
     quarantine, reasons = _quarantine(lines, products, quarantine_target)
     # The roll-up feeds three parts of the upsert; checkpointing it to the
     # shared folder computes it once and survives a lost executor.
     new_rows = new_history_rows(lines, products).checkpoint(eager=True)
     merged = merge_into_history(history, new_rows)
-    written = replace_table(merged, target, check=check_history, sort_within_partitions=["Date", "Product"])
+    written = replace_table(merged, target, check=check_history, sort_within_partitions=["Date", "Product"],
+                            based_on=based_on)
     return LoadResult(written, quarantine, reasons)
 
 
@@ -135,6 +139,37 @@ def merge_daily_history(spark: SparkSession, root: str, target: str | None = Non
     return result.history
 
 
+def create_demand_tables(spark: SparkSession, root: str, database: str = "demand") -> DataFrame:
+    """Create the typed history and predictions tables in ``database`` and load the stored rows under ``root``.
+
+    Tables of these names are replaced with all their rows. Rows whose product
+    name exceeds the limit go to a set-aside table folder instead; every other
+    row is loaded unchanged. Returns one row per column of each table with its
+    position, type, and the table's row count and the column's null count.
+    """
+    t = DemandTables(spark, root)
+    create_tables(spark, database)
+    reports = []
+    for name, rows, schema in (("demand_history", t.history(), schemas.HISTORY),
+                               ("demand_predictions", t.predictions(), schemas.PREDICTIONS)):
+        fits = F.coalesce(F.char_length("Product") <= MAX_PRODUCT_LENGTH, F.lit(True))
+        replace_table(rows.where(~fits), default_location(spark, f"{name}_set_aside"))
+        location = default_location(spark, f"{database}_{name}")
+        replace_table(rows.where(fits), location)
+        table = f"{database}.{name}"
+        spark.sql(f"DROP TABLE IF EXISTS {table}")
+        publish_table(spark, table, location, schema)
+        counts = spark.table(table).agg(
+            F.count(F.lit(1)).alias("Row_Count"),
+            F.array(*(F.struct(
+                F.lit(i).alias("Position"), F.lit(f.name).alias("Column_Name"),
+                F.lit(f.dataType.simpleString()).alias("Data_Type"), F.count_if(F.col(f.name).isNull()).alias("Null_Count"))
+                for i, f in enumerate(schema.fields, 1))).alias("columns"))
+        reports.append(counts.select(F.lit(name).alias("Table_Name"), "Row_Count", F.inline("columns"))
+                       .select("Table_Name", "Position", "Column_Name", "Data_Type", "Row_Count", "Null_Count"))
+    return reports[0].unionByName(reports[1])
+
+
 def _daily_history_rows_sql() -> str:
     from demandkit.operators.lines import DAILY_DEMAND_FROM_LINES_SQL
 

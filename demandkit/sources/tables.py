@@ -36,12 +36,17 @@ def _join(path: str, *parts: str) -> str:
     return "/".join([path.rstrip("/"), *parts])
 
 
-def committed_versions(spark: SparkSession, path: str) -> list[int]:
+def committed_versions(spark: SparkSession, path: str, complete: bool = True) -> list[int]:
+    """Versions with a complete commit marker; with ``complete=False`` also those whose writer died over it.
+
+    A marker gets its contents in one write, so an empty one belongs to a
+    commit that is still under way or was broken off, and readers pass it by.
+    """
     fs, jpath = _hadoop_path(spark, _join(path, _COMMITS))
     if not fs.exists(jpath):
         return []
     return sorted(int(s.getPath().getName()) for s in fs.listStatus(jpath)
-                  if s.getPath().getName().isdigit())
+                  if s.getPath().getName().isdigit() and (s.getLen() > 0 or not complete))
 
 
 def current_location(spark: SparkSession, path: str) -> str:
@@ -85,18 +90,25 @@ class TableCheckError(ValueError):
     """Raised when contents fail a check before they are committed."""
 
 
+class TableConflictError(RuntimeError):
+    """Raised when a table has changed since the contents to commit were derived from it."""
+
+
 def replace_table(df: DataFrame, path: str,
                   check: Callable[[DataFrame], None] | None = None,
-                  sort_within_partitions: list[str] | None = None) -> DataFrame:
+                  sort_within_partitions: list[str] | None = None, based_on: int | None = None) -> DataFrame:
     """Replace the contents of a versioned table with ``df`` in one commit.
 
+    ``based_on`` names the version that ``df`` was derived from (0 for none). If
+    another writer has committed since, the call raises ``TableConflictError``
+    and leaves that writer's rows in place.
+
     The new version is written to its own folder, ``check`` runs on the
     written files, and only then the commit marker appears. Write and check
     errors propagate; the previous version stays current.
     """
     spark = df.sparkSession
-    versions = committed_versions(spark, path)
-    version = (versions[-1] + 1) if versions else 1
+    version = max(committed_versions(spark, path, complete=False), default=0) + 1
     folder = f"v-{version:020d}-{uuid.uuid4().hex[:12]}"
     location = _join(path, folder)
     writer_df = df.sortWithinPartitions(*sort_within_partitions) if sort_within_partitions else df
@@ -109,29 +121,34 @@ def replace_table(df: DataFrame, path: str,
             fs, jpath = _hadoop_path(spark, location)
             fs.delete(jpath, True)  # the folder was created by this call
             raise
-    _commit_version(spark, path, version, folder)
+    _commit_version(spark, path, version, folder, based_on)
     return written
 
 
 _COMMIT_ATTEMPTS = 20
 
 
-def _commit_version(spark: SparkSession, path: str, version: int, folder: str) -> int:
+def _commit_version(spark: SparkSession, path: str, version: int, folder: str, based_on: int | None = None) -> int:
     """Create the commit marker for ``folder`` with an exclusive create.
 
+    With ``based_on``, the commit fails unless that is still the newest version.
+
     If another writer committed the same version number first, the next free
     number is taken, so concurrent replacements serialise and the last commit
     wins; readers always see one whole version.
     """
     for _ in range(_COMMIT_ATTEMPTS):
+        if based_on is not None and max(committed_versions(spark, path), default=0) != based_on:
+            raise TableConflictError(f"{path} has changed since version {based_on}; derive the new contents again")
         fs, jmarker = _hadoop_path(spark, _join(path, _COMMITS, f"{version:020d}"))
         try:
             out = fs.create(jmarker, False)
         except Exception as error:
             if "AlreadyExists" not in str(error) and not fs.exists(jmarker):
                 raise
-            versions = committed_versions(spark, path)
-            version = max(version, versions[-1] if versions else 0) + 1
+            if based_on is not None:
+                raise TableConflictError(f"another writer is committing to {path}; derive the new contents again") from error
+            version = max([version, *committed_versions(spark, path, complete=False)]) + 1
             continue
         try:
             out.write(bytearray(folder.encode("utf-8")))

@@ -63,3 +63,16 @@ def test_validation_job_quarantines_failures(spark, data_dir, scratch):
     assert result.quarantine.count() == failed == sum(v for k, v in result.reasons.items() if k is not None)
     assert sum(result.reasons.values()) == t.lines().count()
     assert read_table(spark, f"{scratch}/validate/quarantine", result.quarantine.schema).count() == failed
+
+
+def test_create_demand_tables_twice(spark, data_dir):
+    from demandkit import schemas
+    from demandkit.plans.load import create_demand_tables
+
+    root = f"{data_dir}/sf0.001"
+    first = sorted(map(tuple, create_demand_tables(spark, root, "demand_created").collect()))
+    assert first == sorted(map(tuple, create_demand_tables(spark, root, "demand_created").collect()))
+    assert len(first) == len(schemas.HISTORY.fields) + len(schemas.PREDICTIONS.fields)
+    for name, schema in (("demand_history", schemas.HISTORY), ("demand_predictions", schemas.PREDICTIONS)):
+        table, stored = spark.table(f"demand_created.{name}"), spark.read.parquet(f"{root}/{name}.parquet")
+        assert table.schema == schema and table.exceptAll(stored).isEmpty() and table.count() == stored.count()

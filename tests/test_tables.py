@@ -4,6 +4,7 @@ from pyspark.sql import functions as F
 from demandkit import schemas
 from demandkit.sources.tables import (
     TableCheckError,
+    TableConflictError,
     commit_batch,
     committed_versions,
     read_batches,
@@ -76,3 +77,25 @@ def test_racing_commit_takes_the_next_version(spark, scratch, tiny_history):
     assert _commit_version(spark, target, 2, "v-racing") == 3
     assert committed_versions(spark, target) == [1, 2, 3]
     assert current_location(spark, target).endswith("/v-racing")
+
+
+def test_unfinished_commit_is_passed_by(spark, scratch, tiny_history):
+    """A writer that dies over its marker leaves an empty one; readers and later writers carry on."""
+    target = f"{scratch}/tables/unfinished"
+    replace_table(tiny_history, target)
+    open(f"{target}/_commits/{2:020d}", "w").close()
+    assert read_history(spark, target).count() == 7
+    assert committed_versions(spark, target) == [1]
+    replace_table(tiny_history.limit(2), target)
+    assert read_history(spark, target).count() == 2
+    assert committed_versions(spark, target) == [1, 3]
+
+
+def test_merge_of_an_outdated_version_is_refused(spark, scratch, tiny_history):
+    target = f"{scratch}/tables/outdated"
+    replace_table(tiny_history.limit(3), target)
+    # Two writers start from version 1; the second to finish must not undo the first.
+    replace_table(tiny_history, target, based_on=1)
+    with pytest.raises(TableConflictError):
+        replace_table(tiny_history.limit(1), target, based_on=1)
+    assert read_history(spark, target).count() == 7
