@@ -20,6 +20,8 @@ DEFAULT_CONF = {
     "spark.sql.adaptive.coalescePartitions.enabled": "true",
     "spark.sql.adaptive.skewJoin.enabled": "true",
     "spark.sql.execution.arrow.pyspark.enabled": "true",
+    # Checkpoints go once nothing refers to them.
+    "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
     "spark.ui.enabled": "false",
     "spark.ui.showConsoleProgress": "false",
 }
@@ -39,9 +41,9 @@ def checkpoint_dir(spark: SparkSession) -> str:
     """The shared folder the cluster names for checkpoints (``spark.checkpoint.dir``).
 
     Jobs that cut lineage write there, so a lost executor never forces a
-    recomputation of the whole plan. When the session names no folder, one is
-    set under the session's warehouse directory, which a cluster keeps on
-    shared storage like its tables.
+    recomputation of the whole plan. A local session that names no folder gets
+    one under its warehouse directory; on a cluster that is an error, since
+    only the configured folder is known to be shared.
     """
     sc = spark.sparkContext
     path = sc.getCheckpointDir()
@@ -49,6 +51,8 @@ def checkpoint_dir(spark: SparkSession) -> str:
         return path
     configured = spark.conf.get("spark.checkpoint.dir", None)
     if not configured:
+        if not sc.master.startswith("local") or sc.master.startswith("local-cluster"):
+            raise ValueError("set spark.checkpoint.dir to a folder that all executors share")
         configured = spark.conf.get("spark.sql.warehouse.dir").rstrip("/") + "/_checkpoints"
         log.warning("spark.checkpoint.dir is not set; checkpointing under %s", configured)
     sc.setCheckpointDir(configured)

@@ -13,9 +13,8 @@ State kept between micro-batches, in the job's state folder:
 - ``daily_parts``: per micro-batch, units and line counts per (Date, Product);
 - ``late_lines``: the first arrivals that came too late, kept for inspection.
 
-Every ``SNAPSHOT_EVERY`` batches the logs are folded into one snapshot, and
-first-arrival records past the lateness horizon are left out of it, so the
-state a batch reads stays bounded by the recent days, not the whole stream.
+Every ``SNAPSHOT_EVERY`` batches the logs are folded into one snapshot, sorted by
+Line_ID, so that a batch reads few files and only the row groups it needs.
 
 The result is the sum of the daily parts, one row per (Date, Product).
 """
@@ -67,18 +66,11 @@ def late_column() -> F.Column:
 def snapshot_state(batch: DataFrame, batch_id: int, state_root: str) -> bool:
     """Fold the state of all batches before ``batch_id`` into one snapshot.
 
-    Daily parts are summed per key. A first-arrival record is dropped once its
-    sale day ended more than the lateness cut before this batch's earliest
-    arrival: deliveries come in arrival order, so any later row of that line
-    is late, set aside and never counted, whether or not it is recognised.
-    Records without a valid sale date are kept.
+    Daily parts are summed per key. Every line ever seen stays known, so a
+    redelivery or correction is recognised however late it comes.
     """
     spark = batch.sparkSession
-    earliest = batch.select(F.to_date(F.min("Received_At"))).scalar()
-    horizon = F.date_sub(earliest, LATE_AFTER_DAYS + 1)
-    seen = read_batches(spark, state_root, "first_seen", FIRST_SEEN, below=batch_id)
-    # An empty batch has no earliest arrival and prunes nothing.
-    kept = seen.where(F.col("Sale_Date").isNull() | F.coalesce(F.col("Sale_Date") >= horizon, F.lit(True)))
+    kept = read_batches(spark, state_root, "first_seen", FIRST_SEEN, below=batch_id)
     parts = read_batches(spark, state_root, "daily_parts", DAILY_PARTS, below=batch_id)
     summed = parts.groupBy("Date", "Product").agg(
         F.sum("Units_Sold").cast("long").alias("Units_Sold"), F.sum("Line_Count").cast("long").alias("Line_Count"))
