@@ -5,6 +5,7 @@ from pyspark.sql import functions as F
 from demandkit.operators import calendars as C
 from demandkit.operators.features import feature_table
 from tests.oracle import compare, duck
+from tests.sample_data import sample_history
 
 
 def test_grid_and_baseline_match_sql(spark, data_dir):
@@ -37,8 +38,8 @@ def test_baseline_values(spark):
 
 def test_sample_history_is_partition_independent(spark):
     grid = C.calendar_grid(_catalogue(spark, 3), "2024-01-01", 60)
-    a = sorted(tuple(r) for r in C.sample_history(grid).collect())
-    b = sorted(tuple(r) for r in C.sample_history(grid.repartition(7)).collect())
+    a = sorted(tuple(r) for r in sample_history(grid).collect())
+    b = sorted(tuple(r) for r in sample_history(grid.repartition(7)).collect())
     assert a == b
     assert all(r[2] >= 1 and 100 <= r[3] < 2000 for r in a)
 
@@ -47,6 +48,6 @@ def test_sample_history_feeds_the_feature_table(spark):
     from pyspark.sql import Window
 
     grid = C.calendar_grid(_catalogue(spark, 4), "2024-01-01", 730)
-    h = C.sample_history(grid).withColumn(
+    h = sample_history(grid).withColumn(
         "Record_ID", F.row_number().over(Window.orderBy("Date", "Product")).cast("long"))
     assert feature_table(h).count() == 2860
