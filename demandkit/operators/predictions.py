@@ -269,3 +269,51 @@ SELECT (SELECT count(*) FROM demand_predictions) AS Total_Rows,
        (SELECT count(*) FROM demand_predictions) - (SELECT count(*) FROM ({LATEST_RUN_PREDICTIONS_SQL})) AS Stale_Rows,
        (SELECT max(Execution_Date) FROM demand_predictions) AS Last_Execution_Timestamp
 """
+
+
+#: Standard normal quantile of a 95% service level.
+SERVICE_FACTOR = 1.645
+
+
+def replenishment_targets(p: DataFrame, h: DataFrame, products: DataFrame,
+                          service_factor: float = SERVICE_FACTOR) -> DataFrame:
+    """Expected units per catalogue product over the forecast days ahead, plus safety stock.
+
+    Uses the latest run's forecasts, the last written one of each date and
+    product, with negative units as 0. Days ahead follow the day of the run and
+    end with the product's retirement. Safety stock grows with the spread of
+    past forecast errors; it is NULL with fewer than two of them.
+    """
+    run_day = p.select(F.to_date(F.max("Execution_Date"))).scalar()
+    forecasts = (latest_run_predictions(p).dropna(subset=["Date", "Product", "Predicted_Units"])
+                 .groupBy("Date", "Product")
+                 .agg(F.greatest(F.max_by("Predicted_Units", "Prediction_ID"), F.lit(0)).alias("Forecast")))
+    on_sale = F.col("Retired_Date").isNull() | (F.col("Date") <= F.col("Retired_Date"))
+    ahead = (forecasts.where(F.col("Date") > run_day)
+             .join(products.select("Product", "Retired_Date"), "Product").where(on_sale)
+             .groupBy("Product").agg(F.count(F.lit(1)).alias("Horizon_Days"), F.sum("Forecast").alias("Horizon_Units")))
+    errors = (h.where(F.col("Units_Sold").isNotNull()).select("Date", "Product", "Units_Sold")
+              .join(forecasts, ["Date", "Product"]).groupBy("Product")
+              .agg(F.count(F.lit(1)).alias("Pairs"),
+                   F.stddev_samp((F.col("Units_Sold") - F.col("Forecast")).cast("double")).alias("Error_SD")))
+    stock = F.lit(service_factor) * F.col("Error_SD") * F.sqrt("Horizon_Days")
+    return ahead.join(errors, "Product", "left").select(
+        "Product", "Horizon_Days", "Horizon_Units", F.coalesce("Pairs", F.lit(0)).alias("Pairs"), "Error_SD",
+        stock.alias("Safety_Stock"), (F.col("Horizon_Units") + stock).alias("Order_Up_To"))
+
+
+REPLENISHMENT_TARGETS_SQL = f"""
+WITH f AS (SELECT Date, Product, greatest(arg_max(Predicted_Units, Prediction_ID), 0) AS Forecast
+           FROM ({LATEST_RUN_PREDICTIONS_SQL}) r
+           WHERE Date IS NOT NULL AND Product IS NOT NULL AND Predicted_Units IS NOT NULL GROUP BY Date, Product),
+     a AS (SELECT Product, count(*) AS Horizon_Days, CAST(sum(Forecast) AS BIGINT) AS Horizon_Units
+           FROM f JOIN products USING (Product)
+           WHERE Date > (SELECT CAST(max(Execution_Date) AS DATE) FROM demand_predictions)
+             AND (Retired_Date IS NULL OR Date <= Retired_Date) GROUP BY Product),
+     e AS (SELECT Product, count(*) AS Pairs, stddev_samp(CAST(Units_Sold - Forecast AS DOUBLE)) AS Error_SD
+           FROM demand_history JOIN f USING (Date, Product) WHERE Units_Sold IS NOT NULL GROUP BY Product)
+SELECT Product, Horizon_Days, Horizon_Units, coalesce(Pairs, 0) AS Pairs, Error_SD,
+       {SERVICE_FACTOR} * Error_SD * sqrt(Horizon_Days) AS Safety_Stock,
+       Horizon_Units + {SERVICE_FACTOR} * Error_SD * sqrt(Horizon_Days) AS Order_Up_To
+FROM a LEFT JOIN e USING (Product)
+"""

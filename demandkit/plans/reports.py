@@ -303,6 +303,12 @@ def prediction_integrity_report(spark: SparkSession, root: str) -> DataFrame:
     return predictions.prediction_integrity_report(t.predictions(), t.history())
 
 
+def replenishment_targets(spark: SparkSession, root: str) -> DataFrame:
+    """Purchasing target per product: forecast units ahead plus safety stock."""
+    t = _t(spark, root)
+    return predictions.replenishment_targets(t.predictions(), t.history(), t.products())
+
+
 # Audit -----------------------------------------------------------------
 
 def actual_vs_forecast(spark: SparkSession, root: str) -> DataFrame:

@@ -100,3 +100,33 @@ def test_execution_date_is_one_stamp(spark):
     at = dt.datetime(2025, 1, 2, 3, 10, 5)
     assert {r.Execution_Date for r in P.with_execution_date(df, at).collect()} == {at}
     assert len({r.Execution_Date for r in P.with_execution_date(df).collect()}) == 1
+
+
+def test_replenishment_targets(spark):
+    """Made-up forecasts of one run: past days give the error spread, days ahead the expected units."""
+    import datetime as dt
+
+    from demandkit import schemas
+
+    at = dt.datetime(2024, 6, 10, 3)
+    p = [(1, d("2024-06-01"), "A", 10, at), (2, d("2024-06-02"), "A", 10, at), (3, d("2024-06-11"), "A", 99, at),
+         (4, d("2024-06-11"), "A", 7, at), (5, d("2024-06-12"), "A", -3, at), (6, d("2024-06-13"), "A", 5, at),
+         (7, d("2024-06-11"), "B", 4, at), (8, d("2024-06-10"), "C", 4, at), (9, d("2024-06-11"), "A", None, at)]
+    h = [(1, d("2024-06-01"), "A", 12, None, 0), (2, d("2024-06-02"), "A", 8, None, 0), (3, d("2024-06-02"), "A", None, None, 0)]
+    products = spark.createDataFrame([("A", d("2024-06-12")), ("B", None), ("C", None)], "Product string, Retired_Date date")
+    got = {r.Product: r for r in P.replenishment_targets(
+        spark.createDataFrame(p, schemas.PREDICTIONS), spark.createDataFrame(h, schemas.HISTORY), products).collect()}
+    assert sorted(got) == ["A", "B"]
+    spread = 8 ** 0.5  # errors of 2 and -2
+    assert tuple(got["A"])[1:4] == (2, 7, 2)
+    assert tuple(got["A"])[4:] == pytest.approx((spread, 1.645 * spread * 2 ** 0.5, 7 + 1.645 * spread * 2 ** 0.5))
+    assert tuple(got["B"])[1:] == (1, 4, 0, None, None, None)
+
+
+@pytest.mark.parametrize("scale", ["sf0.001", "odd"])
+def test_replenishment_targets_match_sql(spark, data_dir, scale):
+    from demandkit.plans import reports
+
+    root = f"{data_dir}/{scale}"
+    ok, msg = compare(reports.replenishment_targets(spark, root), duck(root), P.REPLENISHMENT_TARGETS_SQL)
+    assert ok, msg
