@@ -3,7 +3,8 @@
 Vectors are scaled to length one and projected on random Gaussian directions;
 each projection is shifted and cut into steps of ``WIDTH``. ``PROJECTIONS``
 steps together name a bucket, in each of ``TABLES`` tables. Vectors that meet
-in a bucket are compared exactly. A crowded bucket is cut into blocks whose
+in a bucket are compared exactly; of equal vectors only the first takes part,
+with their number as its weight. A crowded bucket is cut into blocks whose
 pairs are spread over tasks, and only sums and spanning links leave a task.
 """
 
@@ -13,7 +14,7 @@ from collections.abc import Iterator
 
 import numpy as np
 import pandas as pd
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from demandkit.llm.components import connected_components
@@ -63,6 +64,12 @@ def _roots(linked: np.ndarray) -> np.ndarray:
         root = new
 
 
+def _identity(vector: Column) -> Column:
+    """Two hashes that equal vectors share; null for vectors that can't be compared."""
+    fine = F.forall(vector, lambda x: x.isNotNull() & ~F.isnan(x) & (F.abs(x) < float("inf"))) & F.exists(vector, lambda x: x != 0)
+    return F.when(fine, F.struct(F.xxhash64(vector), F.xxhash64(F.lit(1), vector)))
+
+
 def _compare(rows: pd.DataFrame) -> pd.DataFrame:
     """Count links between two blocks of a bucket, or within one, and link each component to its smallest vector."""
     rows = rows.sort_values("vec_id", kind="stable")
@@ -81,7 +88,8 @@ def _compare(rows: pd.DataFrame) -> pd.DataFrame:
     for at in range(0, len(ours), 1 << 16):
         part = slice(at, at + (1 << 16))
         fresh[part] = ~(steps[ours[part]] == steps[theirs[part]]).any(1)
-    counts = np.bincount(ours[fresh], minlength=len(ids))
+    copies = rows["copies"].to_numpy()
+    counts = np.bincount(ours[fresh], copies[theirs[fresh]], len(ids)).astype(np.int64)
     root = ids[_roots(linked)]
     wanted = (counts > 0) | (root != ids)
     return pd.DataFrame({"vec_id": ids[wanted], "links": counts[wanted], "root": root[wanted]})
@@ -101,6 +109,28 @@ def near_vectors(vectors: DataFrame) -> DataFrame:
     result.
     """
     vectors = vectors.select(F.col("vec_id").cast("long").alias("vec_id"), "embedding")
+    named = vectors.select("vec_id", _identity(F.col("embedding")).alias("identity"))
+    classes = saved(named.where("identity IS NOT NULL").groupBy("identity")
+                    .agg(F.min("vec_id").alias("class_id"), F.count(F.lit(1)).alias("copies")), "classes")
+    first = saved(vectors.join(classes.select(F.col("class_id").alias("vec_id"), "copies"), "vec_id"), "vectors")
+    found = _links(first)
+    parts = connected_components(found.select(F.col("vec_id").alias("a"), F.col("root").alias("b")))
+    counts = found.groupBy("vec_id").agg(F.sum("links").alias("links"))
+    classes = (classes.join(counts.withColumnRenamed("vec_id", "class_id"), "class_id", "left")
+               .join(parts.withColumnRenamed("node", "class_id"), "class_id", "left")
+               .select("identity", (F.col("copies") - 1 + F.coalesce("links", F.lit(0))).alias("n_links"),
+                       F.coalesce("component", "class_id").alias("component_id")))
+    return (salted_join(named, saved(classes, "classes"), "identity", "vec_id", "left")
+            .select("vec_id", F.coalesce("n_links", F.lit(0)).cast("long").alias("n_links"),
+                    F.coalesce("component_id", "vec_id").alias("component_id"))
+            .withColumn("kept", F.col("vec_id") == F.col("component_id")))
+
+
+def _links(vectors: DataFrame) -> DataFrame:
+    """Per vector and meeting: how many vectors it is linked with for the first time, and the smallest it reaches.
+
+    Takes ``vec_id``, ``embedding`` and ``copies``, the number of vectors that each stands for.
+    """
     placed = saved(vectors.mapInPandas(_hashed, "vec_id long, buckets array<long>")
                    .select("vec_id", F.posexplode("buckets").alias("table", "bucket")), "buckets")
     crowds = saved(placed.groupBy("table", "bucket").agg(F.count(F.lit(1)).alias("crowd")).where("crowd > 1")
@@ -114,12 +144,5 @@ def near_vectors(vectors: DataFrame) -> DataFrame:
         F.when(alone, F.col("place.bucket")).otherwise(F.pmod(F.xxhash64("place.bucket"), F.lit(cells))).alias("cell"),
         F.explode(F.sequence(F.lit(0).cast("long"), F.col("blocks") - 1)).alias("other"))
     meetings = meetings.withColumns({"low": F.least("side", "other"), "high": F.greatest("side", "other")}).drop("other")
-    found = saved(meetings.join(vectors, "vec_id").groupBy("table", "crowded", "cell", "low", "high")
-                  .applyInPandas(_compare, "vec_id long, links long, root long"), "links")
-    parts = connected_components(found.select(F.col("vec_id").alias("a"), F.col("root").alias("b")))
-    counts = found.groupBy("vec_id").agg(F.sum("links").alias("n_links"))
-    return (vectors.select("vec_id").join(counts, "vec_id", "left")
-            .join(parts.withColumnRenamed("node", "vec_id"), "vec_id", "left")
-            .select("vec_id", F.coalesce("n_links", F.lit(0)).cast("long").alias("n_links"),
-                    F.coalesce("component", "vec_id").alias("component_id"))
-            .withColumn("kept", F.col("vec_id") == F.col("component_id")))
+    return saved(meetings.join(vectors, "vec_id").groupBy("table", "crowded", "cell", "low", "high")
+                 .applyInPandas(_compare, "vec_id long, links long, root long"), "links")

@@ -61,6 +61,7 @@ def test_near_vectors_match_all_pairs(spark):
     centres = rng.standard_normal((12, 16))
     rows = {i: (centres[i % 12] + rng.standard_normal(16) * (0.05 if i < 700 else 3)).tolist() for i in range(900)}
     rows |= {2000: None, 2001: [0.0] * 16, 2002: [float("nan")] * 16, 2003: [None] + [1.0] * 15, 2004: [v * 1e-3 for v in rows[0]]}
+    rows |= {i: rows[i % 2] for i in range(3000, 3700)} | {i: rows[2000 + i % 4] for i in range(4000, 4008)}
     frame = spark.createDataFrame(list(rows.items()), "vec_id long, embedding array<double>").withColumn("table", F.lit(1))
     assert {r.vec_id: (r.n_links, r.component_id) for r in near_vectors(frame).collect()} == plain.near_vectors(rows)
     assert near_vectors(frame.where("false")).count() == 0
