@@ -234,27 +234,44 @@ WHERE CAST(Execution_Date AS DATE) = (SELECT CAST(max(Execution_Date) AS DATE) F
 
 
 def prediction_integrity_report(p: DataFrame, h: DataFrame) -> DataFrame:
-    """One row combining every integrity check; each check is a scalar subquery over the same scan."""
-    units = F.col("Predicted_Units")
-    base = p.agg(
-        F.count(F.lit(1)).alias("Total_Rows"),
-        F.count_if(units <= 0).alias("Invalid_Rows"),
-        F.count_if(units.isNull()).alias("Null_Predictions"),
-        F.max("Execution_Date").alias("Last_Execution_Timestamp"),
+    """One row combining every integrity check.
+
+    The predictions are read twice: two columns for the latest stamp and the
+    number of products, then once for all checks together, summed per date and
+    product, per date and in total.
+    """
+    whole = p.select(F.struct(F.max("Execution_Date").alias("last"),
+                              F.count_distinct("Product").alias("products"))).scalar()
+    run_day = F.to_timestamp_ntz(F.to_date(whole["last"]))
+    stamp, units = F.col("Execution_Date"), F.col("Predicted_Units")
+    keys = p.groupBy("Date", "Product").agg(
+        F.count(F.lit(1)).alias("Rows"),
+        F.count_if(units <= 0).alias("Invalid"),
+        F.count_if(units.isNull()).alias("Missing"),
+        F.count_if((stamp >= run_day) & (stamp < run_day + F.expr("INTERVAL 1 DAY"))).alias("Latest"),
+        F.max(stamp).alias("Last"),
     )
-    duplicates = duplicate_predictions(p).agg(F.count(F.lit(1))).scalar()
-    orphans = orphan_predictions(p, h).agg(F.count(F.lit(1))).scalar()
-    incomplete = incomplete_forecast_dates(p).agg(F.count(F.lit(1))).scalar()
-    kept = latest_run_predictions(p).agg(F.count(F.lit(1))).scalar()
-    return base.select(
-        "Total_Rows",
-        duplicates.alias("Duplicate_Keys"),
-        "Invalid_Rows",
-        "Null_Predictions",
-        orphans.alias("Orphan_Rows"),
-        incomplete.alias("Incomplete_Dates"),
-        (F.col("Total_Rows") - kept).alias("Stale_Rows"),
-        "Last_Execution_Timestamp",
+    sold = h.select("Date", "Product").distinct().withColumn("Sold", F.lit(True))
+    dates = keys.join(sold, ["Date", "Product"], "left").groupBy("Date").agg(
+        *[F.sum(c).alias(c) for c in ("Rows", "Invalid", "Missing", "Latest")],
+        F.count_if(F.col("Rows") > 1).alias("Repeated"),
+        F.sum(F.when(F.col("Sold").isNull(), F.col("Rows")).otherwise(0)).alias("Orphans"),
+        F.sum(F.when(F.col("Product").isNotNull(), F.col("Rows")).otherwise(0)).alias("Named"),
+        F.max("Last").alias("Last"),
+    )
+
+    def total(column) -> F.Column:
+        return F.coalesce(F.sum(column), F.lit(0)).cast("long")
+
+    return dates.agg(
+        total("Rows").alias("Total_Rows"),
+        total("Repeated").alias("Duplicate_Keys"),
+        total("Invalid").alias("Invalid_Rows"),
+        total("Missing").alias("Null_Predictions"),
+        total("Orphans").alias("Orphan_Rows"),
+        F.count_if(F.col("Named") < whole["products"]).alias("Incomplete_Dates"),
+        total(F.col("Rows") - F.col("Latest")).alias("Stale_Rows"),
+        F.max("Last").alias("Last_Execution_Timestamp"),
     )
 
 
