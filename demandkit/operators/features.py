@@ -13,6 +13,8 @@ however many products there are.
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -181,9 +183,14 @@ FEATURE_TABLE_COLUMNS = [
 ]
 
 
-def feature_table(h: DataFrame) -> DataFrame:
-    """The modelling table: label, holiday flag, lags, rolling mean, calendar fields and product code."""
-    complete = with_calendar_features(complete_feature_rows(h))
+def feature_table(h: DataFrame, store: Callable[[DataFrame], DataFrame] = lambda rows: rows) -> DataFrame:
+    """The modelling table: label, holiday flag, lags, rolling mean, calendar fields and product code.
+
+    The complete rows are used twice, for the product codes and for the table.
+    Jobs pass ``store`` (a checkpoint, say) to keep them instead of computing
+    the windows again.
+    """
+    complete = store(with_calendar_features(complete_feature_rows(h)))
     return encode_products(complete).select(*FEATURE_TABLE_COLUMNS)
 
 
