@@ -11,6 +11,9 @@
     python -m demandkit stream-upsert --source /landing/lines --products /data/demand/products.parquet \
         --history /data/demand/demand_history.parquet --target /tables/demand_history \
         --state /state/upsert --checkpoint /checkpoints/upsert
+    python -m demandkit stream-audit --source /landing/lines --products /data/demand/products.parquet \
+        --predictions /tables/demand_predictions --first-day 2024-09-01 --last-day 2024-12-31 \
+        --state /state/audit --checkpoint /checkpoints/audit
 
 On a cluster, submit the module file with the same arguments
 (``spark-submit demandkit/__main__.py report ...``); the session takes its
@@ -20,6 +23,7 @@ master, memory and checkpoint folder from the submit configuration.
 from __future__ import annotations
 
 import argparse
+import datetime as dt
 import json
 import logging
 import sys
@@ -71,6 +75,15 @@ def main(argv: list[str] | None = None) -> int:
     su.add_argument("--state", required=True)
     su.add_argument("--checkpoint", required=True)
 
+    sa = sub.add_parser("stream-audit", help="forecast errors per product and month while deliveries arrive")
+    sa.add_argument("--source", required=True)
+    sa.add_argument("--products", required=True)
+    sa.add_argument("--predictions", required=True, help="stored forecasts; the latest run's are audited")
+    sa.add_argument("--state", required=True)
+    sa.add_argument("--checkpoint", required=True)
+    sa.add_argument("--first-day", required=True, type=dt.date.fromisoformat, help="first sale day to compare")
+    sa.add_argument("--last-day", required=True, type=dt.date.fromisoformat, help="last sale day to compare")
+
     args = parser.parse_args(argv)
     logging.basicConfig(level=logging.INFO, format="%(asctime)s %(levelname)s %(name)s: %(message)s")
     spark = build_session()
@@ -116,6 +129,15 @@ def main(argv: list[str] | None = None) -> int:
 
         history_upsert.run(spark, args.source, read_products(spark, args.products),
                            read_history(spark, args.history), args.target, args.state, args.checkpoint)
+    elif args.command == "stream-audit":
+        from demandkit.operators.predictions import latest_run_predictions
+        from demandkit.sources import read_predictions, read_products
+        from demandkit.streaming import forecast_audit
+
+        forecasts = latest_run_predictions(read_predictions(spark, args.predictions))
+        forecast_audit.run(spark, args.source, read_products(spark, args.products), forecasts, args.state,
+                           args.checkpoint, args.first_day, args.last_day).orderBy("Product", "Month_Year") \
+            .show(50, truncate=False)
     return 0
 
 

@@ -1,6 +1,6 @@
 """Streaming jobs over arriving sale-line deliveries.
 
-Both jobs read the delivery files with ``readStream`` in arrival order and
+The jobs read the delivery files with ``readStream`` in arrival order and
 apply each micro-batch with ``foreachBatch``. Progress lives in the stream's
 checkpoint; each batch's outputs are committed together under a marker keyed
 by the batch id, so a batch re-run after a stop or failure is applied once.

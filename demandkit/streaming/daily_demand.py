@@ -155,20 +155,3 @@ def run(spark: SparkSession, source: str, products: DataFrame, state_root: str,
     if query.exception() is not None:
         raise query.exception()
     return result(spark, state_root)
-
-
-STREAM_DAILY_DEMAND_SQL = """
-WITH f AS (SELECT * FROM (SELECT *, row_number() OVER (PARTITION BY Line_ID ORDER BY Received_At, Batch_ID) AS rn
-                          FROM demand_lines) t WHERE rn = 1),
-     v AS (SELECT f.*, trim(f.Product) AS p,
-                  CASE WHEN regexp_full_match(trim(f.Date), '[0-9]{4}-[0-9]{2}-[0-9]{2}')
-                       THEN CAST(try_strptime(trim(f.Date), '%Y-%m-%d') AS DATE) END AS Sale_Date
-           FROM f)
-SELECT Sale_Date AS Date, p AS Product, CAST(sum(Units_Sold) AS BIGINT) AS Units_Sold, count(*) AS Line_Count
-FROM v
-WHERE Sale_Date IS NOT NULL AND p IS NOT NULL AND p <> '' AND length(p) <= 50
-  AND p IN (SELECT Product FROM products WHERE Product IS NOT NULL)
-  AND Units_Sold IS NOT NULL AND Unit_Price IS NOT NULL AND NOT isnan(Unit_Price) AND Unit_Price >= 0
-  AND Received_At < CAST(Sale_Date + INTERVAL 3 DAY AS TIMESTAMP)
-GROUP BY 1, 2
-"""

@@ -5,7 +5,8 @@ import pytest
 
 from demandkit import schemas
 from demandkit.plans import load
-from demandkit.streaming import daily_demand, history_upsert
+from demandkit.sources.tables import read_batches
+from demandkit.streaming import daily_demand, forecast_audit, history_upsert
 from tests.conftest import d
 from tests.oracle import rows_match
 
@@ -150,3 +151,34 @@ def test_snapshots_do_not_change_results(spark, scratch, catalogue):
     batch = load.run_merge(spark, base, _all_lines(spark), catalogue, f"{root}/batch", f"{root}/batch-q").history
     ok, msg = rows_match([tuple(r)[1:] for r in upserted.collect()], [tuple(r)[1:] for r in batch.collect()])
     assert ok, msg
+
+
+def test_forecast_audit_follows_corrections_and_restarts(spark, scratch, catalogue):
+    at = dt.datetime(2024, 8, 1)
+    forecasts = spark.createDataFrame([
+        (1, d("2024-09-01"), "Alpha", 10, at),
+        (2, d("2024-09-01"), "Alpha", 20, at),    # repeated forecast, counts twice
+        (3, d("2024-09-01"), "Beta", None, at),   # no forecast value
+        (4, d("2024-09-02"), "Alpha", 3, at),
+        (5, d("2024-09-03"), "Beta", 2, at),
+        (6, d("2024-08-31"), "Alpha", 4, at),     # its only line is withdrawn by an invalid correction
+        (7, d("2024-09-05"), "Alpha", 1, at),     # no line that day
+    ], schemas.PREDICTIONS)
+    days = (d("2024-08-01"), d("2024-12-31"))
+    root = f"{scratch}/stream-audit"
+    seen = []
+    for wave in WAVES:
+        spark.createDataFrame(wave, schemas.LINES).coalesce(1).write.mode("append").parquet(f"{root}/landing")
+        out = forecast_audit.run(spark, f"{root}/landing", catalogue, forecasts, f"{root}/state",
+                                 f"{root}/checkpoint", *days, snapshot_every=2)
+        seen.append(sorted(tuple(r) for r in out.collect()))
+    assert seen[0] == [("Alpha", "2024-08", 1, 1.0, 1.0), ("Alpha", "2024-09", 2, 10.0, -10.0)]
+    # 2024-09-01 ends at 2 + 7 + 9 = 18 units, 2024-09-02 at 1.
+    assert seen[-1] == [("Alpha", "2024-09", 3, 4.0, pytest.approx(4 / 3)), ("Beta", "2024-09", 1, 0.0, 0.0)]
+    again = forecast_audit.run(spark, f"{root}/landing", catalogue, forecasts, f"{root}/state",
+                               f"{root}/checkpoint", *days)
+    assert sorted(tuple(r) for r in again.collect()) == seen[-1]
+    once = forecast_audit.run(spark, f"{root}/landing", catalogue, forecasts, f"{root}/state-once",
+                              f"{root}/checkpoint-once", *days)
+    assert sorted(tuple(r) for r in once.collect()) == seen[-1]
+    assert read_batches(spark, f"{root}/state", "quarantine", history_upsert.QUARANTINE).count() == 3
