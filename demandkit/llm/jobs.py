@@ -31,7 +31,7 @@ def _table(spark: SparkSession, root: str, name: str) -> DataFrame:
 
 def near_duplicate_documents(spark: SparkSession, root: str) -> DataFrame:
     """Near-duplicate group of every document and the one document of each that stays."""
-    return near_duplicates(_table(spark, root, "documents"))
+    return near_duplicates(_table(spark, root, "documents"), percent=85)
 
 
 def mix_documents(docs: DataFrame) -> DataFrame:

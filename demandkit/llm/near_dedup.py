@@ -28,10 +28,9 @@ from demandkit.llm.components import connected_components
 from demandkit.llm.shingles import mix, shingle_sets
 from demandkit.llm.storage import salted_join, saved
 
-#: Links need PERCENT * (size of the union) <= 100 * (size of the intersection).
-PERCENT = 85
-BANDS, ROWS = 20, 6
-REGISTERS = BANDS * ROWS
+REGISTERS = 120
+#: Share of the pairs just at the threshold that may have no band in common.
+MISSED = 1e-4
 #: SetSketch scale: base, exponential rate and largest register value (two bytes each).
 BASE, RATE, TOP = 1.001, 20.0, 65534
 #: A pair is ruled out when its registers are e^-18 times less likely at the threshold than at their best.
@@ -49,14 +48,21 @@ def registers(shingles: np.ndarray) -> np.ndarray:
     return np.clip(np.floor(1 - np.log(exponential) / np.log(BASE)), 0, TOP).astype(np.uint16)
 
 
-def _bands(sketch: np.ndarray) -> np.ndarray:
-    found = np.arange(1, BANDS + 1, dtype=np.uint64)
-    for column in sketch.reshape(BANDS, ROWS).T.astype(np.uint64):
+def band_rows(percent: int) -> int:
+    """Registers per band: as many as leave at most ``MISSED`` of the pairs at the threshold without a common band."""
+    missed = lambda rows: (1 - (percent / 100) ** rows) ** (REGISTERS // rows)
+    return max((rows for rows in range(1, REGISTERS + 1) if missed(rows) <= MISSED), default=1)
+
+
+def _bands(sketch: np.ndarray, rows: int) -> np.ndarray:
+    bands = REGISTERS // rows
+    found = np.arange(1, bands + 1, dtype=np.uint64)
+    for column in sketch[:bands * rows].reshape(bands, rows).T.astype(np.uint64):
         found = mix(found * np.uint64(0x9E3779B97F4A7C15) + column)
     return found.view(np.int64)
 
 
-def _sketches(frames: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+def _sketches(frames: Iterator[pd.DataFrame], per_band: int) -> Iterator[pd.DataFrame]:
     for frame in frames:
         rows = []
         for shingles in shingle_sets(frame["text"]):
@@ -64,7 +70,7 @@ def _sketches(frames: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
             print_ = mix(shingles + np.uint64(7))
             rows.append((len(shingles), int(np.bitwise_xor.reduce(shingles, initial=0).view(np.int64)),
                          int(np.add.reduce(print_, initial=0, dtype=np.uint64).view(np.int64)),
-                         _bands(sketch), sketch.tobytes()))
+                         _bands(sketch, per_band), sketch.tobytes()))
         n, low, high, bands, sketch = zip(*rows) if rows else ((),) * 5
         yield pd.DataFrame({"doc_id": frame["doc_id"], "n_shingles": n, "set_low": low, "set_high": high,
                             "bands": bands, "sketch": sketch})
@@ -93,20 +99,20 @@ def similarity_likelihood(ours: np.ndarray, theirs: np.ndarray, n_ours: np.ndarr
     return larger * np.log(up) + smaller * np.log(down) + (ours.shape[1] - larger - smaller) * np.log(same)
 
 
-def _plausible(ours: pd.Series, theirs: pd.Series, n_ours: pd.Series, n_theirs: pd.Series) -> pd.Series:
+def _plausible(ours: pd.Series, theirs: pd.Series, n_ours: pd.Series, n_theirs: pd.Series, percent: int) -> pd.Series:
     sketches = [np.frombuffer(b"".join(s), dtype=np.uint16).reshape(-1, REGISTERS) for s in (ours, theirs)]
     at = np.linspace(0, 1, 101)
     likelihood = similarity_likelihood(*sketches, n_ours.to_numpy(), n_theirs.to_numpy(), at)
-    reachable = at >= PERCENT / 100 - 1e-9
+    reachable = at >= percent / 100 - 1e-9
     return pd.Series(likelihood[:, reachable].max(1) >= likelihood.max(1) - RULED_OUT)
 
 
-def _linked(common: Column, n_a: Column, n_b: Column) -> Column:
-    return 100 * common >= PERCENT * (n_a + n_b - common)
+def _linked(common: Column, n_a: Column, n_b: Column, percent: int) -> Column:
+    return 100 * common >= percent * (n_a + n_b - common)
 
 
-def near_duplicates(docs: DataFrame) -> DataFrame:
-    """Group documents whose sets of five-word shingles have a Jaccard similarity of 0.85 or more.
+def near_duplicates(docs: DataFrame, percent: int = 85) -> DataFrame:
+    """Group documents whose sets of five-word shingles have a Jaccard similarity of ``percent`` / 100 or more.
 
     Needs columns ``doc_id`` (distinct, not null) and ``text``; others are
     ignored. Returns per document: ``doc_id``; ``n_shingles``, the size of its
@@ -116,8 +122,10 @@ def near_duplicates(docs: DataFrame) -> DataFrame:
     always linked. An empty table gives an empty result.
     """
     docs = docs.select(F.col("doc_id").cast("long").alias("doc_id"), "text")
+    per_band = band_rows(percent)
     sketched = saved(docs.mapInPandas(
-        _sketches, "doc_id long, n_shingles long, set_low long, set_high long, bands array<long>, sketch binary"),
+        lambda frames: _sketches(frames, per_band),
+        "doc_id long, n_shingles long, set_low long, set_high long, bands array<long>, sketch binary"),
         "sketches")
     # Equal sets form a class; its smallest document stands for it in every comparison.
     identity = F.when(F.col("n_shingles") > 0, F.xxhash64("n_shingles", "set_low", "set_high"))
@@ -126,14 +134,14 @@ def near_duplicates(docs: DataFrame) -> DataFrame:
                     .agg(F.min("doc_id").alias("class_id")), "classes")
     members = saved(salted_join(members, classes, "identity", "doc_id", "left")
                     .select("doc_id", "n_shingles", F.coalesce("class_id", "doc_id").alias("class_id")), "members")
-    links = _class_links(docs, sketched, members)
+    links = _class_links(docs, sketched, members, percent)
     found = saved(connected_components(links).withColumnRenamed("node", "class_id"), "components")
     return (salted_join(members, found, "class_id", "doc_id", "left")
             .select("doc_id", "n_shingles", F.coalesce("component", "class_id").alias("component_id"))
             .withColumn("kept", F.col("doc_id") == F.col("component_id")))
 
 
-def _class_links(docs: DataFrame, sketched: DataFrame, members: DataFrame) -> DataFrame:
+def _class_links(docs: DataFrame, sketched: DataFrame, members: DataFrame, percent: int) -> DataFrame:
     """All links needed between classes, as (a, b)."""
     heads = members.where("n_shingles > 0 AND doc_id = class_id").select("doc_id")
     banded = (sketched.join(heads, "doc_id")
@@ -154,9 +162,13 @@ def _class_links(docs: DataFrame, sketched: DataFrame, members: DataFrame) -> Da
 
     sketches = saved(sketched.join(central.select("doc_id"), "doc_id").select("doc_id", "n_shingles", "sketch"),
                      "candidates")
-    pairs = _beside(pairs, sketches).where(F.pandas_udf(_plausible, "boolean")("sketch_a", "sketch_b", "n_shingles_a", "n_shingles_b"))
+
+    def plausible(ours: pd.Series, theirs: pd.Series, n_ours: pd.Series, n_theirs: pd.Series) -> pd.Series:
+        return _plausible(ours, theirs, n_ours, n_theirs, percent)
+
+    pairs = _beside(pairs, sketches).where(F.pandas_udf(plausible, "boolean")("sketch_a", "sketch_b", "n_shingles_a", "n_shingles_b"))
     pairs = saved(pairs.select("a", "b"), "plausible")
-    links = saved(_confirmed(docs, pairs), "confirmed")
+    links = saved(_confirmed(docs, pairs, percent), "confirmed")
 
     # Documents in a bucket that still spans several components.
     parts = saved(connected_components(links).withColumnRenamed("node", "doc_id"), "parts")
@@ -165,8 +177,8 @@ def _class_links(docs: DataFrame, sketched: DataFrame, members: DataFrame) -> Da
     mixed = saved(parted.groupBy("bucket").agg(F.min("part").alias("low"), F.max("part").alias("high"))
                   .where("low < high").select("bucket"), "mixed")
     open_docs = saved(salted_join(parted, mixed, "bucket", "doc_id").select("doc_id", "part").distinct(), "open")
-    rest = _prefix_pairs(docs, open_docs)
-    return links.unionByName(_confirmed(docs, rest))
+    rest = _prefix_pairs(docs, open_docs, percent)
+    return links.unionByName(_confirmed(docs, rest, percent))
 
 
 def _beside(pairs: DataFrame, rows: DataFrame) -> DataFrame:
@@ -184,20 +196,20 @@ def _sets(docs: DataFrame, wanted: DataFrame) -> DataFrame:
         _full_sets, "doc_id long, shingles array<long>")
 
 
-def _confirmed(docs: DataFrame, pairs: DataFrame) -> DataFrame:
+def _confirmed(docs: DataFrame, pairs: DataFrame, percent: int) -> DataFrame:
     """The pairs (a, b) whose full sets reach the threshold."""
     wanted = pairs.select(F.explode(F.array("a", "b")).alias("doc_id"))
     sets = saved(_sets(docs, wanted), "sets")
     common = F.size(F.array_intersect("shingles_a", "shingles_b"))
     return (_beside(pairs, sets)
-            .where(_linked(common, F.size("shingles_a"), F.size("shingles_b"))).select("a", "b"))
+            .where(_linked(common, F.size("shingles_a"), F.size("shingles_b"), percent)).select("a", "b"))
 
 
-def _prefix_pairs(docs: DataFrame, open_docs: DataFrame) -> DataFrame:
+def _prefix_pairs(docs: DataFrame, open_docs: DataFrame, percent: int) -> DataFrame:
     """Pairs of open documents in different parts that could still reach the threshold.
 
     With all shingles in one global order, rarest first, sets of n and m
-    shingles can only share the c = ceil(PERCENT * (n + m) / (100 + PERCENT))
+    shingles can only share the c = ceil(percent * (n + m) / (100 + percent))
     they need if their first n - c + 1 and m - c + 1 shingles have one in common.
     """
     tokens = (_sets(docs, open_docs).join(open_docs, "doc_id")
@@ -207,8 +219,8 @@ def _prefix_pairs(docs: DataFrame, open_docs: DataFrame) -> DataFrame:
         F.count(F.lit(1)).alias("df"), F.min("part").alias("low"), F.max("part").alias("high")), "frequencies")
     ranked = tokens.join(counted, "token").withColumn(
         "place", F.row_number().over(Window.partitionBy("doc_id").orderBy("df", "token")))
-    # The smallest partner still worth comparing has PERCENT of this set's size.
-    first = saved(ranked.where(f"100 * (place - 1) <= {100 - PERCENT} * n AND low < high")
+    # The smallest partner still worth comparing has ``percent`` of this set's size.
+    first = saved(ranked.where(f"100 * (place - 1) <= {100 - percent} * n AND low < high")
                   .select("token", "doc_id", "part", "n", "place"), "prefixes")
     # Only rows outside a token's largest part are paired with all of its rows.
     per_part = first.groupBy("token", "part").agg(F.count(F.lit(1)).alias("rows"), F.min("n").alias("least_n"))
@@ -217,16 +229,16 @@ def _prefix_pairs(docs: DataFrame, open_docs: DataFrame) -> DataFrame:
         F.count(F.lit(1)).alias("parts")).where("parts > 1")
         .select("token", F.col("most.part").alias("main"), "least_n"), "largest")
     first = saved(salted_join(first, largest, "token", "doc_id")
-                  .where(_reachable(F.col("n"), F.col("least_n"), F.col("place"))), "prefixes")
+                  .where(_reachable(F.col("n"), F.col("least_n"), F.col("place"), percent)), "prefixes")
     left = first.where("part <> main").select("token", *(F.col(c).alias(f"{c}_a") for c in ("doc_id", "part", "n", "place")))
     right = first.select("token", *(F.col(c).alias(f"{c}_b") for c in ("doc_id", "part", "n", "place")))
     n, m = F.col("n_a"), F.col("n_b")
     return (left.join(right, (left["token"] == right["token"]) & (F.col("part_a") != F.col("part_b"))
-                      & _reachable(n, m, F.col("place_a")) & _reachable(m, n, F.col("place_b")))
+                      & _reachable(n, m, F.col("place_a"), percent) & _reachable(m, n, F.col("place_b"), percent))
             .select(F.least("doc_id_a", "doc_id_b").alias("a"), F.greatest("doc_id_a", "doc_id_b").alias("b"))
             .distinct())
 
 
-def _reachable(n: Column, m: Column, place: Column) -> Column:
+def _reachable(n: Column, m: Column, place: Column, percent: int) -> Column:
     """Whether place lies within the first n - c + 1 shingles, with c as in ``_prefix_pairs``."""
-    return (100 + PERCENT) * (n - place + 1) >= PERCENT * (n + m)
+    return (100 + percent) * (n - place + 1) >= percent * (n + m)

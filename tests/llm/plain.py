@@ -39,7 +39,7 @@ def shingles(text):
     return {tuple(words[i:i + 5]) for i in range(len(words) - 4)}
 
 
-def near_duplicates(texts):
+def near_duplicates(texts, percent=85):
     """doc_id -> (set size, component) by comparing every pair that shares a shingle."""
     sets = {i: shingles(t) for i, t in texts.items()}
     having = {}
@@ -52,7 +52,7 @@ def near_duplicates(texts):
             for j in having[x]:
                 if j < i:
                     common[i, j] = common.get((i, j), 0) + 1
-    links = [(i, j) for (i, j), n in common.items() if 100 * n >= 85 * (len(sets[i]) + len(sets[j]) - n)]
+    links = [(i, j) for (i, j), n in common.items() if 100 * n >= percent * (len(sets[i]) + len(sets[j]) - n)]
     found = components(texts, links)
     return {i: (len(sets[i]), found[i]) for i in texts}
 

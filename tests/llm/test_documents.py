@@ -5,9 +5,10 @@ from collections import Counter, defaultdict
 
 import pytest
 
+from corpus_pipeline import drop_near_duplicates
 from demandkit.llm.exact_dedup import exact_duplicates, normalised
 from demandkit.llm.mixing import cyclic_weights, mix_sources, source_targets, word_count
-from demandkit.llm.near_dedup import near_duplicates
+from demandkit.llm.near_dedup import REGISTERS, band_rows, near_duplicates
 from demandkit.llm.packing import pack_documents
 from tests.llm import plain
 
@@ -49,6 +50,23 @@ def test_near_duplicates_match_all_pairs(docs, texts):
     assert found == plain.near_duplicates(texts)
 
 
+def test_near_duplicates_at_another_threshold(spark, docs, texts):
+    """Two changed words in a made-up text of 100 leave a similarity of 86 / 106, between 0.80 and 0.85."""
+    found = {r.doc_id: (r.n_shingles, r.component_id) for r in near_duplicates(docs, 80).collect()}
+    assert found == plain.near_duplicates(texts, 80)
+    base = words(random.Random(5), 100)
+    copy = [*base[:30], "changed", *base[31:60], "changed", *base[61:]]
+    pair = spark.createDataFrame([(1, " ".join(base)), (2, " ".join(copy))], "doc_id long, text string")
+    assert near_duplicates(pair, 85).where("kept").count() == 2
+    assert [r.doc_id for r in drop_near_duplicates(spark, pair, "").collect()] == [1]
+
+
+def test_bands_miss_few_pairs_at_the_threshold():
+    for percent in (70, 80, 85, 95):
+        rows = band_rows(percent)
+        assert (1 - (percent / 100) ** rows) ** (REGISTERS // rows) <= 1e-4
+
+
 def test_exact_duplicates(docs, texts):
     found = {r.doc_id: (r.keep_id, r.group_size, r.kept) for r in exact_duplicates(docs).collect()}
     assert found == {i: (k, n, k == i) for i, (k, n, _) in plain.exact_duplicates(texts).items()}
