@@ -1,9 +1,11 @@
 """Pack documents into training sequences of several permitted lengths by best fit.
 
 Documents are spread over blocks, and each block is packed on its own: longest
-piece first, into the open sequence it fills best. When none has room, the
-length that costs least for the words still to come is opened. At the end each
-sequence shrinks to the shortest permitted length that holds its contents.
+piece first, into the open sequence it fills best. When none has room, a new one
+is opened, its length depending on the piece's size. At the end each sequence
+shrinks to the shortest permitted length that holds its contents. Which lengths
+to open is searched for: the block is packed in several ways, and the cheapest
+result counts.
 """
 
 from __future__ import annotations
@@ -30,11 +32,31 @@ def pack(lengths: np.ndarray, permitted: tuple[int, ...] = LENGTHS,
     as much as its contents. No piece may be longer than the longest length.
     """
     permitted = tuple(sorted(permitted))
+    price = lambda packed: sum(cost(int(c)) for c in packed[2])
+    # Place k holds the length to open for pieces that need the k-th permitted length.
+    tries = [tuple(max(c, least) for c in permitted) for least in permitted]
+    found = [_best_fit(lengths, permitted, opened) for opened in tries]
+    at = min(range(len(tries)), key=lambda t: price(found[t]))
+    opened, best = tries[at], found[at]
+    for k in range(len(permitted)):
+        for other in permitted[k:]:
+            changed = (*opened[:k], other, *opened[k + 1:])
+            if changed not in tries:
+                tries.append(changed)
+                packed = _best_fit(lengths, permitted, changed)
+                if price(packed) < price(best):
+                    opened, best = changed, packed
+    sequence, offset, final = best
+    return sequence, offset, final[sequence]
+
+
+def _best_fit(lengths: np.ndarray, permitted: tuple[int, ...],
+              opened: tuple[int, ...]) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """Per piece its sequence and offset, and per sequence its final length."""
     order = np.argsort(-lengths, kind="stable")
-    left = int(lengths.sum())
+    opening = np.array(opened)[np.searchsorted(permitted, lengths)].tolist()
     sequence, offset = np.zeros(len(lengths), np.int64), np.zeros(len(lengths), np.int64)
     filled: list[int] = []
-    rooms: list[int] = []
     with_room: list[list[int]] = [[] for _ in range(permitted[-1] + 1)]
     present = 0  # bit r is set while an open sequence has r words of room
     for i in order.tolist():
@@ -46,19 +68,16 @@ def pack(lengths: np.ndarray, permitted: tuple[int, ...] = LENGTHS,
             if not with_room[room]:
                 present ^= 1 << room
         else:
-            room = min((c for c in permitted if c >= size), key=lambda c: (cost(c) / max(1, min(c, left)), c))
+            room = opening[i]
             at = len(filled)
             filled.append(0)
-            rooms.append(0)
         sequence[i], offset[i] = at, filled[at]
         filled[at] += size
-        left -= size
         room -= size
         if not with_room[room]:
             present |= 1 << room
         with_room[room].append(at)
-    final = np.array(permitted)[np.searchsorted(permitted, np.array(filled, dtype=np.int64))] if filled else np.zeros(0, np.int64)
-    return sequence, offset, final[sequence] if len(lengths) else final
+    return sequence, offset, np.array(permitted)[np.searchsorted(permitted, np.array(filled, dtype=np.int64))]
 
 
 def pack_documents(sizes: DataFrame, permitted: tuple[int, ...] = LENGTHS, block: int = BLOCK) -> DataFrame:

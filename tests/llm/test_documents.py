@@ -3,13 +3,14 @@
 import random
 from collections import Counter, defaultdict
 
+import numpy as np
 import pytest
 
 from corpus_pipeline import drop_near_duplicates
 from demandkit.llm.exact_dedup import exact_duplicates, normalised
 from demandkit.llm.mixing import cyclic_weights, mix_sources, source_targets, word_count
 from demandkit.llm.near_dedup import REGISTERS, band_rows, near_duplicates
-from demandkit.llm.packing import pack_documents
+from demandkit.llm.packing import pack, pack_documents
 from tests.llm import plain
 
 
@@ -124,6 +125,15 @@ def test_packing_places_every_word_once(docs, texts):
         assert at <= length and not any(at <= shorter < length for shorter in (64, 256, 1024))
 
 
+def test_packing_opens_lengths_that_leave_little_padding():
+    """Pieces just over half of the shortest length fill a long sequence well and a short one badly."""
+    sizes = np.full(5_000, 600)
+    sequence, _, length = pack(sizes)
+    assert len(set(sequence)) == 385 and sum(dict(zip(sequence, length)).values()) < 1.06 * sizes.sum()
+    # Where long sequences cost more than their share, the short ones are right.
+    assert set(pack(sizes, cost=lambda c: c ** 2)[2]) == {1024}
+
+
 def test_empty_tables(docs):
     none = docs.where("false")
     assert near_duplicates(none).count() == exact_duplicates(none).count() == 0
