@@ -55,25 +55,34 @@ def main_text(page: str | None, wrapper: dict | None = None) -> str:
 
     ``wrapper`` is that of the page's host. Without one, or with one of too few
     pages, only elements and names tell what is no content. An article or main
-    element, if the page has one, holds the content.
+    element, if the page has one, holds the content. What stays the same inside
+    it is template too if at least half of the host's pages have it: a few copies
+    of one article don't make its text a template. If that leaves nothing, the
+    element is read without the wrapper.
     """
     root = parse(page or "")
     known = wrapper if wrapper and wrapper["pages"] >= LEAST_PAGES else None
-    pieces: list[str] = []
-    _collect(root, known, not _has_main(root), False, pieces)
-    return plain("".join(pieces))
+    has_main = _has_main(root)
 
+    def read(by: dict | None) -> str:
+        pieces: list[str] = []
+        _collect(root, by, not has_main, False, pieces, max(LEAST_PAGES, -(-by["pages"] // 2)) if by else 0)
+        return plain("".join(pieces))
 
-def _collect(node: Node, wrapper: dict | None, wanted: bool, in_main: bool, pieces: list[str]) -> None:
+    return read(known) or (read(None) if known and has_main else "")
+
+
+def _collect(node: Node, wrapper: dict | None, wanted: bool, in_main: bool, pieces: list[str], least_in_main: int) -> None:
     found = runs(node)
     known: dict[int, dict] = {}
-    if wrapper and not in_main:
+    if wrapper:
         ours = [wrapper_of(*run) for run in found] if [r[0] for r in found] != [w["label"] for w in wrapper["inside"]] else None
         same = ((i, i) for i in range(len(found))) if ours is None else pairs(ours, wrapper["inside"])
         known = {id(n): wrapper["inside"][b] for a, b in same for n in found[a][1]}
     own = [c for c in node.inside if isinstance(c, str) and c.strip()]
     # Where part of an element's own text varies, all of it is content, the words in its inline elements too.
-    template = bool(own) and wrapper is not None and not in_main and all(_constant(t, wrapper) for t in own)
+    least = least_in_main if in_main else LEAST_PAGES
+    template = bool(own) and wrapper is not None and all(_constant(t, wrapper, least) for t in own)
     for child in node.inside:
         if isinstance(child, str):
             if wanted and not template:
@@ -84,13 +93,13 @@ def _collect(node: Node, wrapper: dict | None, wanted: bool, in_main: bool, piec
         if not _aside(child, in_main):
             main = in_main or child.tag in _MAIN_TAGS
             part = None if own and not template and is_inline(child.tag) else known.get(id(child))
-            _collect(child, part, wanted or main, main, pieces)
+            _collect(child, part, wanted or main, main, pieces, least_in_main)
         pieces.append(gap)
 
 
-def _constant(text: str, wrapper: dict) -> bool:
-    """Whether a text stands at this place on all of the host's pages that have the place."""
-    return bool(wrapper["texts"]) and wrapper["pages"] >= LEAST_PAGES \
+def _constant(text: str, wrapper: dict, least: int) -> bool:
+    """Whether a text stands at this place on all of the host's pages that have the place, ``least`` or more."""
+    return bool(wrapper["texts"]) and wrapper["pages"] >= least \
         and wrapper["texts"].get(text_key(text)) == wrapper["pages"]
 
 

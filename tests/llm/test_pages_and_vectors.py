@@ -50,6 +50,17 @@ def test_wrappers_tell_template_from_content(spark):
     assert found == {i: f"story {i} more story {i} & inline" for i in range(5)} | {10: "A b", 11: "", 12: "plain"}
 
 
+def test_wrappers_work_inside_main_elements(spark):
+    """Made-up pages whose main element also holds a notice; three copies of one article keep their list."""
+    page = "<main><div>Read our rules</div><div>story {0}</div>{1}</main><p>outside {0}"
+    html = {i: page.format(i, "") for i in range(7)} | {i: page.format("copied", "<ul><li>one<li>two</ul>") for i in (7, 8, 9)}
+    rows = [(i, f"http://main.example/{i}", h) for i, h in html.items()]
+    rows += [(i, f"http://same.example/{i}", "<article>all pages alike</article>") for i in range(20, 24)]
+    found = {r.page_id: r.text for r in extract_main_text(spark.createDataFrame(rows, "page_id long, url string, html string")).collect()}
+    assert found == ({i: f"story {i}" for i in range(7)} | {i: "story copied one two" for i in (7, 8, 9)}
+                     | {i: "all pages alike" for i in range(20, 24)})
+
+
 def test_main_text_of_odd_pages():
     assert main_text("<nav>m</nav><main>a<b>b</b>\n c<script>x</p></script><section class='comments'>no</section></main><footer>f") == "ab c"
     assert main_text("<div>" * 3000 + "deep") == "deep"
