@@ -18,7 +18,7 @@ _SIBLINGS = {"li": {"li"}, "dt": {"dt", "dd"}, "dd": {"dt", "dd"}, "tr": {"tr",
 _SCOPES = frozenset("ul ol dl table select article section main body div td th".split())
 #: Elements nested deeper than this become siblings.
 DEPTH = 100
-#: Different texts a wrapper remembers for a node before it counts as varying.
+#: With more different texts than this, a wrapper of several pages forgets those that can't be on all of them.
 TEXTS = 24
 
 
@@ -112,7 +112,7 @@ def wrapper_of(label: str, nodes: list[Node]) -> dict:
     inside: list[dict] = []
     for node in nodes:
         inside = align([wrapper_of(*run) for run in runs(node)], inside, same_page=True)
-    return {"label": label, "pages": 1, "texts": texts if len(texts) <= TEXTS else None, "inside": inside}
+    return {"label": label, "pages": 1, "texts": texts, "inside": inside}
 
 
 def merged(one: dict, other: dict, same_page: bool = False) -> dict:
@@ -122,7 +122,7 @@ def merged(one: dict, other: dict, same_page: bool = False) -> dict:
         texts = dict(one["texts"])
         for key, pages in other["texts"].items():
             texts[key] = max(texts.get(key, 0), pages) if same_page else texts.get(key, 0) + pages
-        if len(texts) > TEXTS:
+        if len(texts) > TEXTS and not same_page:
             # Texts on half of the pages or more may still be constant; rarer ones can't be.
             pages = one["pages"] + other["pages"]
             texts = {k: n for k, n in texts.items() if 2 * n >= pages} or None

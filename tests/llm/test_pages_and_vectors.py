@@ -61,6 +61,15 @@ def test_wrappers_work_inside_main_elements(spark):
                      | {i: "all pages alike" for i in range(20, 24)})
 
 
+def test_long_constant_lists_are_template(spark):
+    """A made-up menu of 60 entries without a telling name, directly beside the text and in a row of boxes."""
+    menu = "".join(f"<p>entry {k}</p>" for k in range(60))
+    boxes = "".join(f"<div><b>box {k}</b></div>" for k in range(40))
+    rows = [(i, f"http://long.example/{i}", f"<section>{menu}</section>{boxes}<table><tr><td>story {i}</table>") for i in range(9)]
+    found = {r.page_id: r.text for r in extract_main_text(spark.createDataFrame(rows, "page_id long, url string, html string")).collect()}
+    assert found == {i: f"story {i}" for i in range(9)}
+
+
 def test_main_text_of_odd_pages():
     assert main_text("<nav>m</nav><main>a<b>b</b>\n c<script>x</p></script><section class='comments'>no</section></main><footer>f") == "ab c"
     assert main_text("<div>" * 3000 + "deep") == "deep"
