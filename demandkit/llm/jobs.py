@@ -16,6 +16,7 @@ from demandkit.llm.main_text import extract_main_text
 from demandkit.llm.mixing import cyclic_weights, mix_sources, source_targets, word_count
 from demandkit.llm.near_dedup import near_duplicates
 from demandkit.llm.packing import pack_documents
+from demandkit.llm.periodic_runs import periodic_runs
 from demandkit.llm.storage import new_folder, saved
 from demandkit.llm.token_files import read_token_files, write_token_files
 
@@ -111,3 +112,20 @@ def document_languages(spark: SparkSession, root: str) -> DataFrame:
     held_out = F.crc32(F.col("doc_id").cast("string")) % 3 == 1
     network = learn_languages(docs.where(~held_out))
     return identify_languages(docs.select("doc_id", held_out.alias("held_out"), "text"), network).drop("text")
+
+
+def repeated_passages(docs: DataFrame) -> DataFrame:
+    """Periodic runs of every document (``doc_id``, ``text``): number, the most repeated one, and digests.
+
+    The most repeated run has the greatest length for its period, then the
+    smallest start, then the smallest period; its columns are null without runs.
+    """
+    oftener = lambda best, run: F.when(
+        run["length"] * best["period"] > best["length"] * run["period"], run).otherwise(best)
+    listed = F.array_join(F.transform("runs", lambda r: F.concat(
+        F.concat_ws(",", r["start"], r["length"], r["period"]), F.lit("\n"))), "")
+    best = periodic_runs(docs).withColumn("best", F.reduce("runs", F.get("runs", F.lit(0)), oftener))
+    return best.select(
+        "doc_id", F.size("runs").cast("long").alias("n_runs"), "best.start", "best.length", "best.period",
+        F.floor(1000 * F.col("best.length") / F.col("best.period")).alias("exponent_milli"),
+        F.sha2(listed, 256).alias("runs_sha256"), F.sha2("collapsed", 256).alias("collapsed_sha256"))
