@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 
 from demandkit.llm import personal_data
 from demandkit.llm.archives import archive_round_trip
+from demandkit.llm.clustering import cluster_vectors
 from demandkit.llm.embedding_dedup import near_vectors
 from demandkit.llm.exact_dedup import exact_duplicates, normalised
 from demandkit.llm.language_id import identify_languages, learn_languages
@@ -129,3 +130,9 @@ def repeated_passages(docs: DataFrame) -> DataFrame:
         "doc_id", F.size("runs").cast("long").alias("n_runs"), "best.start", "best.length", "best.period",
         F.floor(1000 * F.col("best.length") / F.col("best.period")).alias("exponent_milli"),
         F.sha2(listed, 256).alias("runs_sha256"), F.sha2("collapsed", 256).alias("collapsed_sha256"))
+
+
+def vector_clusters(spark: SparkSession, root: str) -> DataFrame:
+    """Cluster of every embedding, the inertia of the clustering and a digest of each centroid."""
+    return cluster_vectors(_table(spark, root, "embeddings")).withColumn(
+        "centroid_sha256", F.sha2(F.array_join("centroid", ","), 256)).drop("centroid")

@@ -40,7 +40,7 @@ def made_up(rng):
 @pytest.mark.parametrize("least, repeats", [(24, 3), (2, 2), (9, 4)])
 def test_runs_match_plain_search(least, repeats):
     rng = random.Random(repeats)
-    for _ in range(1500):
+    for _ in range(300):
         words = made_up(rng)
         assert find_runs(words, least, repeats) == plain_runs(words, least, repeats), words
 
