@@ -2,13 +2,17 @@
 
 from __future__ import annotations
 
+import hashlib
 import os
+from collections.abc import Iterator
 
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from demandkit.llm import personal_data
 from demandkit.llm.archives import archive_round_trip
+from demandkit.llm.chat_trees import in_batches, parse_turn, read_rows, unescape, write_chat_trees
 from demandkit.llm.clustering import cluster_vectors
 from demandkit.llm.embedding_dedup import near_vectors
 from demandkit.llm.exact_dedup import exact_duplicates, normalised
@@ -136,3 +140,40 @@ def vector_clusters(spark: SparkSession, root: str) -> DataFrame:
     """Cluster of every embedding, the inertia of the clustering and a digest of each centroid."""
     return cluster_vectors(_table(spark, root, "embeddings")).withColumn(
         "centroid_sha256", F.sha2(F.array_join("centroid", ","), 256)).drop("centroid")
+
+
+def formatted_conversations(conversations: DataFrame) -> DataFrame:
+    """Format conversations (``conv_id``, ``turn``, ``role``, ``text``) as prefix trees and check-sum what the files hold.
+
+    ``turns_sha256`` covers role and text of each turn, every one followed by a
+    line break; ``loss_sha256`` and ``loss_chars`` the learnt texts. Turns that
+    conversations share are read and hashed once.
+    """
+    spark = conversations.sparkSession
+    files = write_chat_trees(conversations, new_folder(spark, "chats"))
+    schema = pa.schema([("conv_id", pa.int64()), ("n_turns", pa.int64()), ("turns_sha256", pa.string()),
+                        ("loss_chars", pa.int64()), ("loss_sha256", pa.string()), ("formatted_chars", pa.int64())])
+
+    def digests(path: str) -> Iterator[tuple]:
+        # What is known after each turn on the way down to the newest segment.
+        known = [(hashlib.sha256(), 0, hashlib.sha256(), 0)]
+        for row in read_rows(path):
+            turns, learnt, losses, length = known[row["depth"]]
+            if row["conversation"]:
+                yield row["conv_id"], row["depth"], turns.hexdigest(), learnt, losses.hexdigest(), length
+                continue
+            del known[row["depth"] + 1:]
+            turns, losses, segment = turns.copy(), losses.copy(), row["text"]
+            turns.update("".join(f"{part}\n" for part in parse_turn(segment)).encode("utf-8", "surrogatepass"))
+            loss = unescape(segment[row["loss_start"]:row["loss_stop"]])
+            losses.update(loss.encode("utf-8", "surrogatepass"))
+            known.append((turns, learnt + len(loss), losses, length + len(segment)))
+
+    def read(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for path in batch["path"].to_pylist():
+                yield from in_batches(digests(path), schema)
+
+    columns = ("conv_id long, n_turns long, turns_sha256 string, loss_chars long, loss_sha256 string, "
+               "formatted_chars long")
+    return files.select("path").repartition(max(1, min(files.count(), 10_000))).mapInArrow(read, columns)
