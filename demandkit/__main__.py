@@ -71,7 +71,7 @@ def main(argv: list[str] | None = None) -> int:
     su.add_argument("--source", required=True)
     su.add_argument("--products", required=True)
     su.add_argument("--history", required=True, help="history the stream starts from")
-    su.add_argument("--target", required=True)
+    su.add_argument("--target", required=True, help="versioned history table folder for the outcome")
     su.add_argument("--state", required=True)
     su.add_argument("--checkpoint", required=True)
 
@@ -127,8 +127,9 @@ def main(argv: list[str] | None = None) -> int:
         from demandkit.sources import read_history, read_products
         from demandkit.streaming import history_upsert
 
-        history_upsert.run(spark, args.source, read_products(spark, args.products),
-                           read_history(spark, args.history), args.target, args.state, args.checkpoint)
+        base = read_history(spark, args.history)
+        history_upsert.run(spark, args.source, read_products(spark, args.products), base, args.state, args.checkpoint)
+        history_upsert.compact(spark, base, args.state, args.target)
     elif args.command == "stream-audit":
         from demandkit.operators.predictions import latest_run_predictions
         from demandkit.sources import read_predictions, read_products

@@ -68,7 +68,8 @@ def check_lines(lines: DataFrame, products: DataFrame,
     """Every raw line with ``Sale_Date``, trimmed ``Product``, ``Reason`` and the raw text kept.
 
     The product rule looks the trimmed name up in the catalogue
-    (``lookup_catalogue``); the other rules are plain column expressions.
+    (``lookup_catalogue``); the other rules are plain column expressions. A price
+    is bad if it is NULL, NaN, negative or infinite.
     """
     raw_product = F.col("Product")
     name = F.trim(raw_product)
@@ -88,7 +89,7 @@ def check_lines(lines: DataFrame, products: DataFrame,
         )
         .when(F.col("__known").isNull(), F.lit("unknown_product"))
         .when(F.col("Units_Sold").isNull(), F.lit("bad_units"))
-        .when(price.isNull() | F.isnan(price) | (price < 0), F.lit("bad_price"))
+        .when(price.isNull() | F.isnan(price) | (price < 0) | (price == float("inf")), F.lit("bad_price"))
     )
     return looked_up.withColumn("Reason", reason).drop("__known")
 
@@ -110,7 +111,7 @@ SELECT Line_ID, Batch_ID, Received_At, Sale_Date, p AS Product, Units_Sold, Unit
             WHEN p IS NULL OR p = '' OR length(p) > 50 THEN 'bad_product'
             WHEN NOT known THEN 'unknown_product'
             WHEN Units_Sold IS NULL THEN 'bad_units'
-            WHEN Unit_Price IS NULL OR isnan(Unit_Price) OR Unit_Price < 0 THEN 'bad_price' END AS Reason
+            WHEN Unit_Price IS NULL OR isnan(Unit_Price) OR isinf(Unit_Price) OR Unit_Price < 0 THEN 'bad_price' END AS Reason
 FROM v
 """
 
@@ -167,15 +168,19 @@ def daily_rollup(valid_current: DataFrame) -> DataFrame:
     zero to whole cents, NULL when units sum to 0.
     """
     cents = F.col("Units_Sold").cast("long") * line_cents(F.col("Unit_Price"))
-    daily = valid_current.groupBy(F.col("Sale_Date").alias("Date"), "Product").agg(
+    return priced(valid_current.groupBy(F.col("Sale_Date").alias("Date"), "Product").agg(
         F.sum(F.col("Units_Sold").cast("long")).alias("Units_Sold"),
-        F.sum(cents).alias("__cents"),
+        F.sum(cents).alias("Cents"),
         F.count(F.lit(1)).alias("Line_Count"),
-    )
-    avg_cents = F.call_function("div", F.col("__cents"), F.nullif(F.col("Units_Sold"), F.lit(0)))
+    ))
+
+
+def priced(daily: DataFrame) -> DataFrame:
+    """Daily sums with their revenue and average price in place of the revenue in whole ``Cents``."""
+    avg_cents = F.call_function("div", F.col("Cents"), F.nullif(F.col("Units_Sold"), F.lit(0)))
     return daily.select(
         "Date", "Product", "Units_Sold",
-        (F.col("__cents").cast("decimal(20,0)") / 100).cast("decimal(20,2)").alias("Revenue"),
+        (F.col("Cents").cast("decimal(20,0)") / 100).cast("decimal(20,2)").alias("Revenue"),
         (avg_cents.cast("decimal(20,0)") / 100).cast("decimal(10,2)").alias("Unit_Price"),
         "Line_Count",
     )

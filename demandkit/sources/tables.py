@@ -36,6 +36,11 @@ def _join(path: str, *parts: str) -> str:
     return "/".join([path.rstrip("/"), *parts])
 
 
+def path_exists(spark: SparkSession, path: str) -> bool:
+    fs, jpath = _hadoop_path(spark, path)
+    return fs.exists(jpath)
+
+
 def committed_versions(spark: SparkSession, path: str, complete: bool = True) -> list[int]:
     """Versions with a complete commit marker; with ``complete=False`` also those whose writer died over it.
 
@@ -188,101 +193,6 @@ class DemandTables:
         self.products().createOrReplaceTempView("products")
 
 
-# Batch logs -------------------------------------------------------------
-#
-# A batch log is a folder of outputs keyed by a stream's micro-batch id:
-#
-#     <log>/<name>/b-<batch>-<token>/part-*.parquet
-#     <log>/_batches/<batch>-<token>            one marker per applied batch
-#
-# ``commit_batch`` writes all outputs of one batch and then its marker, so a
-# batch is applied entirely or not at all; a batch whose marker exists is not
-# applied again, which makes re-running a batch after a failure harmless.
-
-_BATCHES = "_batches"
-
-
-def committed_batches(spark: SparkSession, log_root: str) -> dict[int, str]:
-    fs, jpath = _hadoop_path(spark, _join(log_root, _BATCHES))
-    if not fs.exists(jpath):
-        return {}
-    out = {}
-    for status in fs.listStatus(jpath):
-        batch, _, token = status.getPath().getName().partition("-")
-        if batch.isdigit() and token:
-            out[int(batch)] = token
-    return out
-
-
-def commit_batch(spark: SparkSession, log_root: str, batch_id: int, outputs: dict[str, DataFrame]) -> bool:
-    """Write every output of micro-batch ``batch_id`` and commit them together.
-
-    Returns False, writing nothing, when the batch was committed before.
-    """
-    if batch_id in committed_batches(spark, log_root):
-        return False
-    token = uuid.uuid4().hex[:12]
-    for name, df in outputs.items():
-        df.write.mode("errorifexists").parquet(_join(log_root, name, f"b-{batch_id:020d}-{token}"))
-    fs, jmarker = _hadoop_path(spark, _join(log_root, _BATCHES, f"{batch_id:020d}-{token}"))
-    fs.create(jmarker, False).close()
-    return True
-
-
-_SNAPSHOTS = "_snapshots"
-
-
-def latest_snapshot(spark: SparkSession, log_root: str, below: int | None = None) -> tuple[int, str] | None:
-    """(last batch covered, token) of the newest snapshot covering only batches before ``below``."""
-    fs, jpath = _hadoop_path(spark, _join(log_root, _SNAPSHOTS))
-    if not fs.exists(jpath):
-        return None
-    found = []
-    for status in fs.listStatus(jpath):
-        upto, _, token = status.getPath().getName().partition("-")
-        if upto.isdigit() and token and (below is None or int(upto) < below):
-            found.append((int(upto), token))
-    return max(found) if found else None
-
-
-def snapshot_batches(spark: SparkSession, log_root: str, upto: int, outputs: dict[str, DataFrame]) -> bool:
-    """Write one folder per output holding the state of batches up to ``upto``, then its marker.
-
-    Readers start from the newest snapshot and add only later batches, so the
-    number of folders a read touches stays bounded. Earlier folders are kept.
-    Returns False, writing nothing, when that snapshot exists already.
-    """
-    existing = latest_snapshot(spark, log_root, below=upto + 1)
-    if existing is not None and existing[0] == upto:
-        return False
-    token = uuid.uuid4().hex[:12]
-    for name, df in outputs.items():
-        df.write.mode("errorifexists").parquet(_join(log_root, name, f"s-{upto:020d}-{token}"))
-    fs, jmarker = _hadoop_path(spark, _join(log_root, _SNAPSHOTS, f"{upto:020d}-{token}"))
-    fs.create(jmarker, False).close()
-    return True
-
-
-def read_batches(spark: SparkSession, log_root: str, name: str, schema: T.StructType,
-                 below: int | None = None) -> DataFrame:
-    """Committed outputs ``name`` of all batches (only those before ``below`` if given).
-
-    Starts from the newest snapshot that qualifies and adds the batches after it.
-    """
-    snapshot = latest_snapshot(spark, log_root, below)
-    first = -1 if snapshot is None else snapshot[0]
-    batches = committed_batches(spark, log_root)
-    fs, jdir = _hadoop_path(spark, _join(log_root, name))
-    present = {s.getPath().getName() for s in fs.listStatus(jdir)} if fs.exists(jdir) else set()
-    folders = [f"s-{snapshot[0]:020d}-{snapshot[1]}"] if snapshot is not None else []
-    folders += [f"b-{b:020d}-{tok}" for b, tok in sorted(batches.items())
-                if b > first and (below is None or b < below)]
-    paths = [_join(log_root, name, f) for f in folders if f in present]
-    if not paths:
-        return spark.createDataFrame([], schema)
-    return spark.read.schema(schema).parquet(*paths)
-
-
 # Catalog ------------------------------------------------------------------
 
 def create_tables(spark: SparkSession, database: str) -> None:

@@ -1,7 +1,7 @@
 """Streaming jobs over arriving sale-line deliveries.
 
-The jobs read the delivery files with ``readStream`` in arrival order and
-apply each micro-batch with ``foreachBatch``. Progress lives in the stream's
-checkpoint; each batch's outputs are committed together under a marker keyed
-by the batch id, so a batch re-run after a stop or failure is applied once.
+The jobs read the delivery files with ``readStream`` in arrival order. Spark's
+state store remembers the version of each line that counts, and its file sink
+appends every micro-batch's changes exactly once, so a job can stop at any
+point and go on from its checkpoint.
 """

@@ -5,153 +5,35 @@ Batch_ID); redeliveries and later corrections are ignored. That row must pass
 every load rule, and it is set aside as late, not counted, when it arrives at
 or after midnight starting the third day after its sale day (more than 48
 hours after the sale day ends).
-
-State kept between micro-batches, in the job's state folder:
-
-- ``first_seen``: one row per Line_ID already seen, so later versions are
-  recognised whatever micro-batch they arrive in;
-- ``daily_parts``: per micro-batch, units and line counts per (Date, Product);
-- ``late_lines``: the first arrivals that came too late, kept for inspection.
-
-Every ``SNAPSHOT_EVERY`` batches the logs are folded into one snapshot, sorted by
-Line_ID, so that a batch reads few files and only the row groups it needs.
-
-The result is the sum of the daily parts, one row per (Date, Product).
 """
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql import types as T
-from pyspark.sql.streaming import StreamingQuery
 
-from demandkit import schemas
-from demandkit.operators.lines import check_lines, first_arrivals
-from demandkit.sources.tables import commit_batch, read_batches, snapshot_batches
+from demandkit.streaming import line_changes
 
 # A line is late from this many days after the start of its sale day.
 LATE_AFTER_DAYS = 3
-# Fold the state logs into one snapshot every this many micro-batches.
-SNAPSHOT_EVERY = 20
-
-FIRST_SEEN = T.StructType([
-    T.StructField("Line_ID", T.LongType()),
-    T.StructField("Batch_ID", T.LongType()),
-    T.StructField("Received_At", T.TimestampNTZType()),
-    T.StructField("Sale_Date", T.DateType()),
-    T.StructField("Reason", T.StringType()),
-])
-
-DAILY_PARTS = T.StructType([
-    T.StructField("Date", T.DateType()),
-    T.StructField("Product", T.StringType()),
-    T.StructField("Units_Sold", T.LongType()),
-    T.StructField("Line_Count", T.LongType()),
-])
 
-LATE_LINES = T.StructType([
-    T.StructField("Line_ID", T.LongType()),
-    T.StructField("Received_At", T.TimestampNTZType()),
-    T.StructField("Sale_Date", T.DateType()),
-    T.StructField("Product", T.StringType()),
-    T.StructField("Units_Sold", T.IntegerType()),
-])
 
-
-def late_column() -> F.Column:
+def late_column() -> Column:
     return F.col("Received_At") >= F.to_timestamp_ntz(F.date_add("Sale_Date", LATE_AFTER_DAYS))
 
 
-def snapshot_state(batch: DataFrame, batch_id: int, state_root: str) -> bool:
-    """Fold the state of all batches before ``batch_id`` into one snapshot.
-
-    Daily parts are summed per key. Every line ever seen stays known, so a
-    redelivery or correction is recognised however late it comes.
-    """
-    spark = batch.sparkSession
-    kept = read_batches(spark, state_root, "first_seen", FIRST_SEEN, below=batch_id)
-    parts = read_batches(spark, state_root, "daily_parts", DAILY_PARTS, below=batch_id)
-    summed = parts.groupBy("Date", "Product").agg(
-        F.sum("Units_Sold").cast("long").alias("Units_Sold"), F.sum("Line_Count").cast("long").alias("Line_Count"))
-    late = read_batches(spark, state_root, "late_lines", LATE_LINES, below=batch_id)
-    return snapshot_batches(spark, state_root, batch_id - 1, {
-        "first_seen": kept.sortWithinPartitions("Line_ID"),
-        "daily_parts": summed,
-        "late_lines": late,
-    })
-
-
-def apply_batch(batch: DataFrame, batch_id: int, products: DataFrame, state_root: str,
-                snapshot_every: int = SNAPSHOT_EVERY) -> bool:
-    """Apply one micro-batch of raw lines; returns False if it was applied before."""
-    spark = batch.sparkSession
-    if batch_id > 0 and batch_id % snapshot_every == 0:
-        snapshot_state(batch, batch_id, state_root)
-    # Only state rows inside the batch's Line_ID range can match; the range is
-    # pushed into the Parquet scan, and state files are sorted by Line_ID, so
-    # row groups of older lines are skipped from their statistics.
-    lo, hi = batch.agg(F.min("Line_ID"), F.max("Line_ID")).first()
-    seen = read_batches(spark, state_root, "first_seen", FIRST_SEEN, below=batch_id).where(
-        F.col("Line_ID").between(F.lit(lo).cast("long"), F.lit(hi).cast("long"))
-    )
-    candidates = first_arrivals(check_lines(batch, products))
-    firsts = candidates.join(seen.select("Line_ID"), "Line_ID", "left_anti").persist()
-    try:
-        valid = F.col("Reason").isNull()
-        counted = firsts.where(valid & ~late_column())
-        parts = counted.groupBy(F.col("Sale_Date").alias("Date"), "Product").agg(
-            F.sum(F.col("Units_Sold").cast("long")).alias("Units_Sold"),
-            F.count(F.lit(1)).alias("Line_Count"),
-        )
-        late = firsts.where(valid & late_column()).select(*[f.name for f in LATE_LINES.fields])
-        return commit_batch(spark, state_root, batch_id, {
-            "first_seen": firsts.select(*[f.name for f in FIRST_SEEN.fields]).sortWithinPartitions("Line_ID"),
-            "daily_parts": parts,
-            "late_lines": late,
-        })
-    finally:
-        firsts.unpersist()
-
-
-def start(spark: SparkSession, source: str, products: DataFrame, state_root: str, checkpoint: str,
-          max_files_per_trigger: int | None = None, snapshot_every: int = SNAPSHOT_EVERY) -> StreamingQuery:
-    """Start the stream over delivery files under ``source`` (a folder or glob), processing what is there.
-
-    Files are taken oldest first. The query stops when the available files
-    are consumed (``availableNow``); starting it again with the same
-    ``checkpoint`` and ``state_root`` resumes after the last applied batch.
-    """
-    reader = spark.readStream.schema(schemas.LINES)
-    if max_files_per_trigger:
-        reader = reader.option("maxFilesPerTrigger", max_files_per_trigger)
-    lines = reader.parquet(source)
-    return (
-        lines.writeStream.foreachBatch(lambda df, bid: apply_batch(df, bid, products, state_root, snapshot_every))
-        .option("checkpointLocation", checkpoint)
-        .trigger(availableNow=True)
-        .start()
-    )
-
-
 def result(spark: SparkSession, state_root: str) -> DataFrame:
-    """Daily units and line counts per (Date, Product) over all applied batches."""
-    parts = read_batches(spark, state_root, "daily_parts", DAILY_PARTS)
-    return parts.groupBy("Date", "Product").agg(
-        F.sum("Units_Sold").cast("long").alias("Units_Sold"),
-        F.sum("Line_Count").cast("long").alias("Line_Count"),
-    )
-
-
-def late_lines(spark: SparkSession, state_root: str) -> DataFrame:
-    return read_batches(spark, state_root, "late_lines", LATE_LINES)
+    """Daily units and line counts per (Date, Product) over all deliveries consumed so far."""
+    return line_changes.daily_sums(spark, state_root).select("Date", "Product", "Units_Sold", "Line_Count")
 
 
 def run(spark: SparkSession, source: str, products: DataFrame, state_root: str, checkpoint: str,
-        max_files_per_trigger: int | None = None, snapshot_every: int = SNAPSHOT_EVERY) -> DataFrame:
-    """Consume everything available under ``source`` and return the daily result."""
-    query = start(spark, source, products, state_root, checkpoint, max_files_per_trigger, snapshot_every)
-    query.awaitTermination()
-    if query.exception() is not None:
-        raise query.exception()
+        max_files_per_trigger: int | None = None) -> DataFrame:
+    """Consume the new delivery files under ``source`` and return the daily result.
+
+    Running it again with the same folders goes on where it stopped.
+    ``line_changes.late_lines`` lists the lines set aside.
+    """
+    line_changes.consume(spark, source, products, state_root, checkpoint, latest=False, late=late_column(),
+                         max_files_per_trigger=max_files_per_trigger)
     return result(spark, state_root)

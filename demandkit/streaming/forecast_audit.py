@@ -2,21 +2,8 @@
 
 The result equals comparing the stored forecasts with the daily units of all
 lines received so far: the latest version of a line (latest Received_At, then
-larger Batch_ID) replaces the earlier one's contribution.
-
-A micro-batch never recounts old lines. It works out by how many units and
-lines each (Date, Product) changes, looks up what that day stood at before, and
-logs how pairs and errors of each product and month change. State, in the job's
-state folder, committed together per micro-batch:
-
-- ``line_versions``: the latest version of every line per micro-batch;
-- ``daily_changes``: changes in units and lines per (Date, Product);
-- ``audit_changes``: changes in pairs, absolute and signed error per product and month;
-- ``quarantine``: lines that failed a load rule, with the reason.
-
-All changes are whole numbers, so the sums don't depend on how the stream is
-cut into micro-batches. A state folder belongs to one set of forecasts; audit
-new forecasts with new state and checkpoint folders.
+larger Batch_ID) replaces the earlier one's contribution. The stream keeps the
+daily units; every micro-batch it commits shows in the audit at once.
 """
 
 from __future__ import annotations
@@ -25,152 +12,30 @@ import datetime as dt
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql import types as T
-from pyspark.sql.streaming import StreamingQuery
-
-from demandkit import schemas
-from demandkit.operators.lines import check_lines, current_versions
-from demandkit.sources.tables import commit_batch, read_batches, snapshot_batches
-from demandkit.streaming.history_upsert import LINE_VERSIONS, QUARANTINE, SNAPSHOT_EVERY, quarantine_rows, within
-
-DAILY_CHANGES = T.StructType([
-    T.StructField("Date", T.DateType()),
-    T.StructField("Product", T.StringType()),
-    T.StructField("Units", T.LongType()),
-    T.StructField("Lines", T.LongType()),
-])
-
-AUDIT_CHANGES = T.StructType([
-    T.StructField("Product", T.StringType()),
-    T.StructField("Month_Year", T.StringType()),
-    T.StructField("Pairs", T.LongType()),
-    T.StructField("Abs_Error", T.LongType()),
-    T.StructField("Error", T.LongType()),
-])
-
-_DAY = ["Date", "Product"]
-_MONTH = ["Product", "Month_Year"]
-
-
-def _sums(df: DataFrame, keys: list[str], *columns: str) -> DataFrame:
-    return df.groupBy(*keys).agg(*[F.sum(c).cast("long").alias(c) for c in columns])
-
-
-def snapshot_state(spark: SparkSession, batch_id: int, state_root: str) -> bool:
-    """Fold the logs of all batches before ``batch_id`` into one snapshot; every line stays known."""
-    def logged(name: str, schema: T.StructType) -> DataFrame:
-        return read_batches(spark, state_root, name, schema, below=batch_id)
-
-    return snapshot_batches(spark, state_root, batch_id - 1, {
-        "line_versions": current_versions(logged("line_versions", LINE_VERSIONS)).sortWithinPartitions("Line_ID"),
-        "daily_changes": _sums(logged("daily_changes", DAILY_CHANGES), _DAY, "Units", "Lines"),
-        "audit_changes": _sums(logged("audit_changes", AUDIT_CHANGES), _MONTH, "Pairs", "Abs_Error", "Error"),
-        "quarantine": logged("quarantine", QUARANTINE),
-    })
-
 
-def _contribution(versions: DataFrame, first_day: dt.date, last_day: dt.date, sign: int) -> DataFrame:
-    """Units and lines that valid ``versions`` add to (or, with sign -1, take from) their day and product."""
-    return versions.where(F.col("Reason").isNull() & F.col("Sale_Date").between(first_day, last_day)).select(
-        F.col("Sale_Date").alias("Date"), "Product",
-        (F.col("Units_Sold").cast("long") * sign).alias("Units"), F.lit(sign).cast("long").alias("Lines"))
+from demandkit.streaming import line_changes
 
 
-def audit_changes(days: DataFrame, forecasts: DataFrame) -> DataFrame:
-    """Change in pairs and errors per product and month.
-
-    ``days`` holds units and lines of a (Date, Product) before the micro-batch
-    and their changes. A day has an actual value while it has lines.
-    """
-    actual, forecast = F.col("Before_Units") + F.col("Units"), F.col("Predicted_Units").cast("long")
-    had, has = F.col("Before_Lines") > 0, F.col("Before_Lines") + F.col("Lines") > 0
-
-    def change(after, before):
-        return F.sum(F.when(has, after).otherwise(0) - F.when(had, before).otherwise(0)).cast("long")
-
-    before_error, error = F.col("Before_Units") - forecast, actual - forecast
-    return days.join(forecasts, _DAY).groupBy("Product", F.date_format("Date", "yyyy-MM").alias("Month_Year")).agg(
-        change(F.lit(1), F.lit(1)).alias("Pairs"),
-        change(F.abs(error), F.abs(before_error)).alias("Abs_Error"),
-        change(error, before_error).alias("Error"))
-
-
-def apply_batch(batch: DataFrame, batch_id: int, products: DataFrame, forecasts: DataFrame, state_root: str,
-                first_day: dt.date, last_day: dt.date, snapshot_every: int = SNAPSHOT_EVERY) -> bool:
-    """Apply one micro-batch of raw lines; returns False if it was applied before."""
-    spark = batch.sparkSession
-    if batch_id > 0 and batch_id % snapshot_every == 0:
-        snapshot_state(spark, batch_id, state_root)
-    checked = check_lines(batch, products).persist()
-    arrived = current_versions(checked).select(*LINE_VERSIONS.fieldNames())
-    # A line's earlier versions lie inside the batch's Line_ID range, which reaches the Parquet scan.
-    lo_id, hi_id = checked.agg(F.min("Line_ID"), F.max("Line_ID")).first()
-    known = read_batches(spark, state_root, "line_versions", LINE_VERSIONS, below=batch_id).where(
-        within("Line_ID", lo_id, hi_id, "long")).join(arrived.select("Line_ID"), "Line_ID", "left_semi")
-    changes = _sums(
-        _contribution(current_versions(known.unionByName(arrived)), first_day, last_day, 1)
-        .unionByName(_contribution(current_versions(known), first_day, last_day, -1)),
-        _DAY, "Units", "Lines").where((F.col("Units") != 0) | (F.col("Lines") != 0)).persist()
-    try:
-        lo_day, hi_day = changes.agg(F.min("Date"), F.max("Date")).first()
-        near = within("Date", lo_day, hi_day, "date")
-        before = _sums(read_batches(spark, state_root, "daily_changes", DAILY_CHANGES, below=batch_id).where(near),
-                       _DAY, "Units", "Lines")
-        days = changes.join(before.select(*_DAY, F.col("Units").alias("__u"), F.col("Lines").alias("__l")),
-                            _DAY, "left").select(
-            *_DAY, "Units", "Lines", F.coalesce("__u", F.lit(0)).alias("Before_Units"),
-            F.coalesce("__l", F.lit(0)).alias("Before_Lines"))
-        return commit_batch(spark, state_root, batch_id, {
-            "line_versions": arrived.sortWithinPartitions("Line_ID"),
-            "daily_changes": changes,
-            "audit_changes": audit_changes(days, forecasts.where(near)),
-            "quarantine": quarantine_rows(checked),
-        })
-    finally:
-        changes.unpersist()
-        checked.unpersist()
-
-
-def start(spark: SparkSession, source: str, products: DataFrame, forecasts: DataFrame, state_root: str,
-          checkpoint: str, first_day: dt.date, last_day: dt.date, max_files_per_trigger: int | None = None,
-          snapshot_every: int = SNAPSHOT_EVERY) -> StreamingQuery:
-    """Start auditing ``forecasts`` against the delivery files under ``source`` (folder or glob).
+def result(spark: SparkSession, forecasts: DataFrame, state_root: str, first_day: dt.date, last_day: dt.date) -> DataFrame:
+    """Compared pairs, mean absolute error and mean error (actual less forecast) per product and month.
 
     Only sale days from ``first_day`` to ``last_day`` count: of other days the
-    deliveries may hold just stragglers. Forecasts without units are left out.
-    The stream stops when it has caught up with the files present; starting it
-    again with the same folders resumes after the last applied batch.
+    deliveries may hold just stragglers. Forecasts without units are left out;
+    repeated ones all count.
     """
-    known = forecasts.where(F.col("Predicted_Units").isNotNull()).select(*_DAY, "Predicted_Units")
-    reader = spark.readStream.schema(schemas.LINES)
-    if max_files_per_trigger:
-        reader = reader.option("maxFilesPerTrigger", max_files_per_trigger)
-    return (
-        reader.parquet(source).writeStream
-        .foreachBatch(lambda df, bid: apply_batch(df, bid, products, known, state_root, first_day, last_day,
-                                                  snapshot_every))
-        .option("checkpointLocation", checkpoint)
-        .trigger(availableNow=True)
-        .start()
-    )
-
-
-def result(spark: SparkSession, state_root: str) -> DataFrame:
-    """Compared pairs, mean absolute error and mean error (actual less forecast) per product and month."""
-    sums = _sums(read_batches(spark, state_root, "audit_changes", AUDIT_CHANGES), _MONTH,
-                 "Pairs", "Abs_Error", "Error")
-    return sums.where(F.col("Pairs") > 0).select(
-        *_MONTH, "Pairs", (F.col("Abs_Error") / F.col("Pairs")).alias("MAE"),
-        (F.col("Error") / F.col("Pairs")).alias("Bias"))
+    actual = line_changes.daily_sums(spark, state_root).where(F.col("Date").between(first_day, last_day))
+    known = forecasts.where(F.col("Predicted_Units").isNotNull()).select("Date", "Product", "Predicted_Units")
+    error = F.col("Units_Sold") - F.col("Predicted_Units")
+    return known.join(actual, ["Date", "Product"]).groupBy(
+        "Product", F.date_format("Date", "yyyy-MM").alias("Month_Year")).agg(
+        F.count(F.lit(1)).alias("Pairs"), F.avg(F.abs(error)).alias("MAE"), F.avg(error).alias("Bias"))
 
 
 def run(spark: SparkSession, source: str, products: DataFrame, forecasts: DataFrame, state_root: str,
-        checkpoint: str, first_day: dt.date, last_day: dt.date, max_files_per_trigger: int | None = None,
-        snapshot_every: int = SNAPSHOT_EVERY) -> DataFrame:
-    """Consume everything available under ``source`` and return the audit."""
-    query = start(spark, source, products, forecasts, state_root, checkpoint, first_day, last_day,
-                  max_files_per_trigger, snapshot_every)
-    query.awaitTermination()
-    if query.exception() is not None:
-        raise query.exception()
-    return result(spark, state_root)
+        checkpoint: str, first_day: dt.date, last_day: dt.date, max_files_per_trigger: int | None = None) -> DataFrame:
+    """Consume the new delivery files under ``source`` and return the audit.
+
+    Running it again with the same folders goes on where it stopped.
+    """
+    line_changes.consume(spark, source, products, state_root, checkpoint, max_files_per_trigger=max_files_per_trigger)
+    return result(spark, forecasts, state_root, first_day, last_day)

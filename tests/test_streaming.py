@@ -5,8 +5,7 @@ import pytest
 
 from demandkit import schemas
 from demandkit.plans import load
-from demandkit.sources.tables import read_batches
-from demandkit.streaming import daily_demand, forecast_audit, history_upsert
+from demandkit.streaming import daily_demand, forecast_audit, history_upsert, line_changes
 from tests.conftest import d
 from tests.oracle import rows_match
 
@@ -70,7 +69,7 @@ def test_daily_stream_counts_first_arrivals_once(spark, scratch, catalogue):
         (d("2024-09-02"), "Alpha", 1, 1),
         (d("2024-09-03"), "Beta", 2, 1),
     ]
-    assert [r.Line_ID for r in daily_demand.late_lines(spark, f"{root}/state").collect()] == [8]
+    assert [r.Line_ID for r in line_changes.late_lines(spark, f"{root}/state").collect()] == [8]
 
 
 def test_daily_stream_equals_one_pass_over_all_lines(spark, scratch, catalogue):
@@ -90,13 +89,10 @@ def test_upsert_stream_ends_equal_to_batch_merge(spark, scratch, catalogue):
     ]
     base = spark.createDataFrame(base_rows, schemas.HISTORY)
     root = f"{scratch}/stream-upsert"
-    target = f"{root}/history"
     for wave in WAVES:
         spark.createDataFrame(wave, schemas.LINES).write.mode("append").parquet(f"{root}/landing")
-        out = history_upsert.run(spark, f"{root}/landing", catalogue, base, target, f"{root}/state",
-                                 f"{root}/checkpoint")
-    out = history_upsert.run(spark, f"{root}/landing", catalogue, base, target, f"{root}/state",
-                             f"{root}/checkpoint")
+        out = history_upsert.run(spark, f"{root}/landing", catalogue, base, f"{root}/state", f"{root}/checkpoint")
+    out = history_upsert.run(spark, f"{root}/landing", catalogue, base, f"{root}/state", f"{root}/checkpoint")
     streamed = out.collect()
     batch = load.run_merge(spark, base, _all_lines(spark), catalogue, f"{root}/batch", f"{root}/batch-q").history
     ok, msg = rows_match([tuple(r)[1:] for r in streamed], [tuple(r)[1:] for r in batch.collect()])
@@ -109,7 +105,7 @@ def test_upsert_stream_ends_equal_to_batch_merge(spark, scratch, catalogue):
     assert by_key[(d("2024-08-31"), "Alpha")].Units_Sold == 40
     assert by_key[(d("2024-09-01"), "Alpha")].Record_ID == 2
     assert by_key[(d("2024-08-30"), "Beta")].Record_ID == 5
-    assert history_upsert.quarantined(spark, f"{root}/state").count() == 3
+    assert line_changes.quarantined(spark, f"{root}/state").count() == 3
 
 
 def test_compact_writes_the_current_history(spark, scratch, catalogue):
@@ -118,9 +114,8 @@ def test_compact_writes_the_current_history(spark, scratch, catalogue):
     base = spark.createDataFrame([(7, d("2024-09-01"), "Beta", 2, Decimal("4.00"), 0)], schemas.HISTORY)
     root = f"{scratch}/stream-compact"
     spark.createDataFrame(WAVES[0], schemas.LINES).write.parquet(f"{root}/landing")
-    view = history_upsert.run(spark, f"{root}/landing", catalogue, base, f"{root}/overlay", f"{root}/state",
-                              f"{root}/checkpoint")
-    written = history_upsert.compact(spark, base, f"{root}/overlay", f"{root}/history")
+    view = history_upsert.run(spark, f"{root}/landing", catalogue, base, f"{root}/state", f"{root}/checkpoint")
+    written = history_upsert.compact(spark, base, f"{root}/state", f"{root}/history")
     assert sorted(tuple(r) for r in written.collect()) == sorted(tuple(r) for r in view.collect())
     assert sorted(tuple(r) for r in read_history(spark, f"{root}/history").collect()) == \
         sorted(tuple(r) for r in view.collect())
@@ -128,17 +123,16 @@ def test_compact_writes_the_current_history(spark, scratch, catalogue):
     assert [(r.Record_ID, r.Units_Sold) for r in beta] == [(7, 1)]
 
 
-def test_snapshots_do_not_change_results(spark, scratch, catalogue):
+def test_cut_into_micro_batches_does_not_change_results(spark, scratch, catalogue):
     base = spark.createDataFrame([(1, d("2024-08-31"), "Alpha", 40, Decimal("1.00"), 0)], schemas.HISTORY)
     root = f"{scratch}/stream-snap"
-    # One delivery file per wave plus an empty delivery, one file per micro-batch,
-    # and a snapshot every second batch.
+    # One delivery file per wave plus an empty delivery, one file per micro-batch.
     for i, wave in enumerate(WAVES):
         spark.createDataFrame(wave, schemas.LINES).coalesce(1).write.mode("append").parquet(f"{root}/landing")
         if i == 0:
             spark.createDataFrame([], schemas.LINES).coalesce(1).write.mode("append").parquet(f"{root}/landing")
     daily = daily_demand.run(spark, f"{root}/landing", catalogue, f"{root}/daily", f"{root}/daily-ckpt",
-                             max_files_per_trigger=1, snapshot_every=2)
+                             max_files_per_trigger=1)
     assert sorted(tuple(r) for r in daily.collect()) == [
         (d("2024-08-31"), "Alpha", 5, 1),
         (d("2024-09-01"), "Alpha", 5, 2),
@@ -146,8 +140,8 @@ def test_snapshots_do_not_change_results(spark, scratch, catalogue):
         (d("2024-09-02"), "Alpha", 1, 1),
         (d("2024-09-03"), "Beta", 2, 1),
     ]
-    upserted = history_upsert.run(spark, f"{root}/landing", catalogue, base, f"{root}/overlay", f"{root}/upsert",
-                                  f"{root}/upsert-ckpt", max_files_per_trigger=1, snapshot_every=2)
+    upserted = history_upsert.run(spark, f"{root}/landing", catalogue, base, f"{root}/upsert",
+                                  f"{root}/upsert-ckpt", max_files_per_trigger=1)
     batch = load.run_merge(spark, base, _all_lines(spark), catalogue, f"{root}/batch", f"{root}/batch-q").history
     ok, msg = rows_match([tuple(r)[1:] for r in upserted.collect()], [tuple(r)[1:] for r in batch.collect()])
     assert ok, msg
@@ -170,7 +164,7 @@ def test_forecast_audit_follows_corrections_and_restarts(spark, scratch, catalog
     for wave in WAVES:
         spark.createDataFrame(wave, schemas.LINES).coalesce(1).write.mode("append").parquet(f"{root}/landing")
         out = forecast_audit.run(spark, f"{root}/landing", catalogue, forecasts, f"{root}/state",
-                                 f"{root}/checkpoint", *days, snapshot_every=2)
+                                 f"{root}/checkpoint", *days)
         seen.append(sorted(tuple(r) for r in out.collect()))
     assert seen[0] == [("Alpha", "2024-08", 1, 1.0, 1.0), ("Alpha", "2024-09", 2, 10.0, -10.0)]
     # 2024-09-01 ends at 2 + 7 + 9 = 18 units, 2024-09-02 at 1.
@@ -181,4 +175,4 @@ def test_forecast_audit_follows_corrections_and_restarts(spark, scratch, catalog
     once = forecast_audit.run(spark, f"{root}/landing", catalogue, forecasts, f"{root}/state-once",
                               f"{root}/checkpoint-once", *days)
     assert sorted(tuple(r) for r in once.collect()) == seen[-1]
-    assert read_batches(spark, f"{root}/state", "quarantine", history_upsert.QUARANTINE).count() == 3
+    assert line_changes.quarantined(spark, f"{root}/state").count() == 3

@@ -5,9 +5,7 @@ from demandkit import schemas
 from demandkit.sources.tables import (
     TableCheckError,
     TableConflictError,
-    commit_batch,
     committed_versions,
-    read_batches,
     read_history,
     replace_table,
 )
@@ -41,18 +39,6 @@ def test_history_read_uses_declared_schema(spark, data_dir):
     assert df.schema == schemas.HISTORY
 
 
-def test_batch_commit_is_applied_once(spark, scratch):
-    root = f"{scratch}/tables/batch_log"
-    df = spark.range(3)
-    assert commit_batch(spark, root, 0, {"x": df})
-    assert not commit_batch(spark, root, 0, {"x": spark.range(10)})
-    assert commit_batch(spark, root, 1, {"x": spark.range(5)})
-    schema = df.schema
-    assert read_batches(spark, root, "x", schema).count() == 8
-    assert read_batches(spark, root, "x", schema, below=1).count() == 3
-    assert read_batches(spark, root, "missing", schema).count() == 0
-
-
 def test_published_table_follows_commits(spark, scratch, tiny_history):
     from demandkit.sources.tables import create_tables, publish_table
 
