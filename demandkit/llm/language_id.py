@@ -8,12 +8,12 @@ windows.
 
 from __future__ import annotations
 
-import re
 from collections.abc import Iterator
 from dataclasses import dataclass
 
 import numpy as np
 import pandas as pd
+import regex
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.window import Window
@@ -24,7 +24,7 @@ WINDOW, WIDTHS, FILTERS, EMBEDDING = 256, (2, 3, 4), 16, 8
 SAMPLE_DOCUMENTS, SAMPLE_WINDOWS = 400, 6
 EPOCHS, BATCH, RATE = 6, 64, 0.01
 UNKNOWN = "und"
-_LETTER = re.compile(r"[^\W\d_]")
+_LETTER = regex.compile(r"\p{L}")
 _BATCH_WINDOWS = 512
 
 
@@ -66,25 +66,18 @@ def _softmax(scores: np.ndarray) -> np.ndarray:
     return scores / scores.sum(1, keepdims=True)
 
 
-def windows_of(text: str) -> np.ndarray:
-    """The whole text in UTF-8 as rows of ``WINDOW`` bytes; the last row is filled up with spaces."""
-    data = np.frombuffer(text.encode("utf-8", "surrogatepass"), dtype=np.uint8)
+def windows_of(data: bytes) -> np.ndarray:
+    """A text's bytes as rows of ``WINDOW``; the last row is filled up with spaces."""
     rows = np.full((max(1, -(-len(data) // WINDOW)), WINDOW), 0x20, dtype=np.uint8)
-    rows.reshape(-1)[:len(data)] = data
+    rows.reshape(-1)[:len(data)] = np.frombuffer(data, dtype=np.uint8)
     return rows
 
 
-def train(texts: list[str], languages: list[str], seed: int = 5) -> ByteNetwork:
-    """Fit the network to labelled texts with Adam on the cross entropy."""
+def train(windows: list[bytes], languages: list[str], seed: int = 5) -> ByteNetwork:
+    """Fit the network to labelled windows of texts with Adam on the cross entropy."""
     rng = np.random.default_rng(seed)
     names = sorted(set(languages))
-    inputs, labels = [], []
-    for text, language in zip(texts, languages):
-        rows = windows_of(text)
-        rows = rows[np.sort(rng.permutation(len(rows))[:SAMPLE_WINDOWS])]
-        inputs.append(rows)
-        labels += [names.index(language)] * len(rows)
-    x, y = np.concatenate(inputs), np.array(labels)
+    x, y = np.concatenate([windows_of(w) for w in windows]), np.array([names.index(language) for language in languages])
     scaled = lambda *shape: (rng.standard_normal(shape) / np.sqrt(shape[0])).astype(np.float32)
     net = ByteNetwork(names, rng.standard_normal((256, EMBEDDING)).astype(np.float32),
                       [scaled(w * EMBEDDING, FILTERS) for w in WIDTHS], [np.zeros(FILTERS, np.float32) for _ in WIDTHS],
@@ -126,7 +119,8 @@ def learn_languages(labelled: DataFrame) -> ByteNetwork | None:
     """Train on a bounded sample of ``labelled`` (``doc_id``, ``text``, ``lang``); None without usable rows.
 
     At most ``SAMPLE_DOCUMENTS`` documents of each language are used, chosen by
-    a hash of their id.
+    a hash of their id, and of each up to ``SAMPLE_WINDOWS`` windows from anywhere in
+    its text. Only these windows reach the driver.
     """
     labelled = labelled.where("lang IS NOT NULL").where(F.col("text").rlike(r"\p{L}"))
     # One number per language, as the network has one output for each.
@@ -138,9 +132,13 @@ def learn_languages(labelled: DataFrame) -> ByteNetwork | None:
     bounds = F.create_map(*(F.lit(x) for lang, n in counts.items() for x in (lang, 4 * SAMPLE_DOCUMENTS * space / n)))
     thinned = labelled.select("doc_id", "lang", "text", draw.alias("draw")).where(F.col("draw") <= bounds[F.col("lang")])
     rank = F.row_number().over(Window.partitionBy("lang").orderBy("draw", "doc_id"))
-    rows = (thinned.withColumn("rank", rank).where(F.col("rank") <= SAMPLE_DOCUMENTS)
-            .select("lang", F.substring("text", 1, 50_000).alias("text")).orderBy("lang", "rank").collect())
-    return train([r["text"] for r in rows], [r["lang"] for r in rows])
+    chosen = thinned.withColumn("rank", rank).where(F.col("rank") <= SAMPLE_DOCUMENTS).withColumn("data", F.encode("text", "UTF-8"))
+    count = F.ceil(F.octet_length("data") / WINDOW)
+    places = F.array_sort(F.array_distinct(F.array(*(F.pmod(F.xxhash64("doc_id", F.lit(i)), count) for i in range(SAMPLE_WINDOWS)))))
+    rows = chosen.select("lang", "rank", "data", F.explode(places).alias("place")).select(
+        "lang", "rank", "place", F.substring("data", (F.col("place") * WINDOW + 1).cast("int"), F.lit(WINDOW)).alias("window"))
+    rows = rows.orderBy("lang", "rank", "place").collect()
+    return train([bytes(r["window"]) for r in rows], [r["lang"] for r in rows])
 
 
 def identify_languages(docs: DataFrame, network: ByteNetwork | None) -> DataFrame:
@@ -157,7 +155,7 @@ def identify_languages(docs: DataFrame, network: ByteNetwork | None) -> DataFram
             usable = [i for i, t in enumerate(texts) if network and t is not None and _LETTER.search(t)]
             waiting: list[tuple[int, np.ndarray]] = []
             for i in usable:
-                rows = windows_of(texts.iloc[i])
+                rows = windows_of(texts.iloc[i].encode("utf-8", "surrogatepass"))
                 if len(rows) > _BATCH_WINDOWS:
                     parts = np.array_split(rows, -(-len(rows) // _BATCH_WINDOWS))
                     total = sum(network.probabilities(p).sum(0) for p in parts)

@@ -5,7 +5,8 @@ by simple tree matching and merged into the host's wrapper, in which texts that
 stay the same belong to the template and slots whose text varies hold content.
 Partitions build partial wrappers, which are merged in a tree, so a host with
 most of the pages needs no task of its own. Varying slots that by their element
-or name are menus, adverts, comments and the like are left out as well.
+or name are menus, adverts, comments and the like are left out as well, unless
+they hold the page's article or, under a name that says little, most of the text.
 """
 
 from __future__ import annotations
@@ -27,12 +28,20 @@ LEAST_PAGES = 3
 HELD_HOSTS, FAN_IN = 2_000, 200
 _ASIDE_TAGS = frozenset("nav header footer aside form button select dialog menu head script style noscript template "
                         "iframe svg textarea title object".split())
-_ASIDE_NAMES = frozenset(
-    "ad ads advert adverts advertisement advertising banner breadcrumb breadcrumbs comment comments complementary "
-    "consent contentinfo cookie cookies disclaimer disqus footer gdpr header login menu modal nav navbar navigation "
-    "newsletter notice notices notification pagination popup popular promo promoted promotion recommended related "
-    "replies reply respond search share sharing sidebar signup skyscraper social sponsor sponsored subscribe subscription "
-    "tags toolbar widget widgets".split())
+#: Words that mark an aside wherever they stand in a name.
+_ASIDE_WORDS = frozenset(
+    "ad ads advert adverts advertisement advertising breadcrumb breadcrumbs comment comments consent cookie cookies "
+    "disclaimer disqus gdpr newsletter pagination popular popup promo promoted promotion recommended related replies reply "
+    "respond share sharing skyscraper sponsor sponsored subscribe subscription".split())
+#: Words that name parts of a layout: they count only in names made of nothing but such words and places.
+_LAYOUT_WORDS = frozenset(
+    "banner complementary contentinfo footer header login menu modal nav navbar navigation notice notices notification "
+    "search sidebar signup social tags toolbar widget widgets".split())
+_PLACES = frozenset(
+    "area bar bottom box container global item items left links list main page primary right secondary section site top "
+    "wrap wrapper".split())
+#: Names that start like this tell what else a page has.
+_ELSEWHERE = ("has", "no", "with", "without")
 _MAIN_TAGS = frozenset(("article", "main"))
 
 
@@ -40,14 +49,50 @@ def _host() -> Column:
     return F.lower(F.regexp_extract("url", r"^(?:[A-Za-z][A-Za-z0-9+.-]*:)?//([^/?#]*)", 1))
 
 
-def _aside(node: Node, in_main: bool) -> bool:
-    if node.tag in _ASIDE_TAGS:
-        return not (in_main and node.tag == "header")  # an article's own header holds its title
-    return not _ASIDE_NAMES.isdisjoint(re.split(r"[\s_-]+", node.names)) if node.names and node.tag != "body" else False
-
-
-def _has_main(node: Node) -> bool:
-    return any(isinstance(c, Node) and (c.tag in _MAIN_TAGS or not _aside(c, False) and _has_main(c)) for c in node.inside)
+def _named_aside(names: str) -> str | None:
+    """What an element's names say: 'aside', 'layout' (maybe an aside) or nothing."""
+    found = None
+    for name in names.split():
+        words = re.split("[_-]+", name)
+        if words[0] in _ELSEWHERE:
+            continue
+        if not _ASIDE_WORDS.isdisjoint(words):
+            return "aside"
+        if not _LAYOUT_WORDS.isdisjoint(words) and _PLACES.union(_LAYOUT_WORDS).issuperset(words):
+            found = "layout"
+    return found
+
+
+class _Page:
+    """A page's elements with the length of their text and the number of article and main elements they hold."""
+
+    def __init__(self, root: Node):
+        self.root, self.held = root, {}
+        self._weigh(root)
+        self.articles = self.held[id(root)][1]
+        self.has_main = self._has_main(root)
+
+    def _weigh(self, node: Node) -> tuple[int, int]:
+        length, articles = 0, int(node.tag in _MAIN_TAGS)
+        for child in node.inside:
+            more = (len(child), 0) if isinstance(child, str) else self._weigh(child)
+            length, articles = length + more[0], articles + more[1]
+        self.held[id(node)] = length, articles
+        return length, articles
+
+    def aside(self, node: Node, main: Node | None) -> bool:
+        """Whether an element is no content; ``main`` is the article or main element around it."""
+        if node.tag in _ASIDE_TAGS:
+            return not (main and node.tag == "header")  # an article's own header holds its title
+        kind = _named_aside(node.names) if node.names and node.tag != "body" else None
+        length, articles = self.held[id(node)]
+        if not kind or not main and articles and articles == self.articles:
+            return False
+        return kind == "aside" or 2 * length <= self.held[id(main or self.root)][0]
+
+    def _has_main(self, node: Node) -> bool:
+        return any(isinstance(c, Node) and not self.aside(c, None) and (c.tag in _MAIN_TAGS or self._has_main(c))
+                   for c in node.inside)
 
 
 def main_text(page: str | None, wrapper: dict | None = None) -> str:
@@ -60,19 +105,19 @@ def main_text(page: str | None, wrapper: dict | None = None) -> str:
     of one article don't make its text a template. If that leaves nothing, the
     element is read without the wrapper.
     """
-    root = parse(page or "")
+    tree = _Page(parse(page or ""))
     known = wrapper if wrapper and wrapper["pages"] >= LEAST_PAGES else None
-    has_main = _has_main(root)
 
     def read(by: dict | None) -> str:
         pieces: list[str] = []
-        _collect(root, by, not has_main, False, pieces, max(LEAST_PAGES, -(-by["pages"] // 2)) if by else 0)
+        _collect(tree, tree.root, by, not tree.has_main, None, pieces, max(LEAST_PAGES, -(-by["pages"] // 2)) if by else 0)
         return plain("".join(pieces))
 
-    return read(known) or (read(None) if known and has_main else "")
+    return read(known) or (read(None) if known and tree.has_main else "")
 
 
-def _collect(node: Node, wrapper: dict | None, wanted: bool, in_main: bool, pieces: list[str], least_in_main: int) -> None:
+def _collect(tree: _Page, node: Node, wrapper: dict | None, wanted: bool, main: Node | None, pieces: list[str],
+             least_in_main: int) -> None:
     found = runs(node)
     known: dict[int, dict] = {}
     if wrapper:
@@ -81,7 +126,7 @@ def _collect(node: Node, wrapper: dict | None, wanted: bool, in_main: bool, piec
         known = {id(n): wrapper["inside"][b] for a, b in same for n in found[a][1]}
     own = [c for c in node.inside if isinstance(c, str) and c.strip()]
     # Where part of an element's own text varies, all of it is content, the words in its inline elements too.
-    least = least_in_main if in_main else LEAST_PAGES
+    least = least_in_main if main else LEAST_PAGES
     template = bool(own) and wrapper is not None and all(_constant(t, wrapper, least) for t in own)
     for child in node.inside:
         if isinstance(child, str):
@@ -90,10 +135,10 @@ def _collect(node: Node, wrapper: dict | None, wanted: bool, in_main: bool, piec
             continue
         gap = "" if is_inline(child.tag) else " "
         pieces.append(gap)
-        if not _aside(child, in_main):
-            main = in_main or child.tag in _MAIN_TAGS
+        if not tree.aside(child, main):
+            around = main or (child if child.tag in _MAIN_TAGS else None)
             part = None if own and not template and is_inline(child.tag) else known.get(id(child))
-            _collect(child, part, wanted or main, main, pieces, least_in_main)
+            _collect(tree, child, part, wanted or around is not None, around, pieces, least_in_main)
         pieces.append(gap)
 
 

@@ -131,11 +131,28 @@ def merged(one: dict, other: dict, same_page: bool = False) -> dict:
 
 
 def matching(one: dict, other: dict) -> int:
-    """Simple tree matching: the largest number of nodes that two trees can pair up, order and parents kept."""
+    """Simple tree matching: the number of nodes that two trees can pair up, order and parents kept."""
     if one["label"] != other["label"]:
         return 0
-    best = _table(one["inside"], other["inside"])
-    return 1 + best[-1][-1]
+    ours, theirs = one["inside"], other["inside"]
+    start, end = _alike(ours, theirs)
+    alike = [*zip(ours[:start], theirs[:start]), *zip(ours[len(ours) - end:], theirs[len(theirs) - end:])]
+    middle = _table(ours[start:len(ours) - end], theirs[start:len(theirs) - end])
+    return 1 + middle[-1][-1] + sum(matching(a, b) for a, b in alike)
+
+
+def _alike(ours: list[dict], theirs: list[dict]) -> tuple[int, int]:
+    """How many children have equal labels at the beginning, and at the end of the rest.
+
+    These are paired at once, so long lists and tables of unequal length need no
+    comparison of every row with every other.
+    """
+    most, start, end = min(len(ours), len(theirs)), 0, 0
+    while start < most and ours[start]["label"] == theirs[start]["label"]:
+        start += 1
+    while end < most - start and ours[-1 - end]["label"] == theirs[-1 - end]["label"]:
+        end += 1
+    return start, end
 
 
 def _table(ours: list[dict], theirs: list[dict]) -> list[list[int]]:
@@ -148,18 +165,20 @@ def _table(ours: list[dict], theirs: list[dict]) -> list[list[int]]:
 
 def pairs(ours: list[dict], theirs: list[dict]) -> list[tuple[int, int]]:
     """Positions of the children that simple tree matching pairs up."""
-    if [a["label"] for a in ours] == [b["label"] for b in theirs]:
-        return [(i, i) for i in range(len(ours))]
-    best, i, j, found = _table(ours, theirs), len(ours), len(theirs), []
-    while i and j:
-        if best[i][j] == best[i - 1][j]:
+    start, end = _alike(ours, theirs)
+    i, j = len(ours) - end, len(theirs) - end
+    found = [(i + k, j + k) for k in range(end - 1, -1, -1)]
+    best = _table(ours[start:i], theirs[start:j]) if start < min(i, j) else None
+    while best and i > start and j > start:
+        row, column = i - start, j - start
+        if best[row][column] == best[row - 1][column]:
             i -= 1
-        elif best[i][j] == best[i][j - 1]:
+        elif best[row][column] == best[row][column - 1]:
             j -= 1
         else:
             i, j = i - 1, j - 1
             found.append((i, j))
-    return found[::-1]
+    return [(k, k) for k in range(start)] + found[::-1]
 
 
 def align(ours: list[dict], theirs: list[dict], same_page: bool = False) -> list[dict]:

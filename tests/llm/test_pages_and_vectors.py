@@ -2,6 +2,7 @@
 
 import os
 import random
+import time
 import zlib
 
 import numpy as np
@@ -11,6 +12,7 @@ from demandkit.llm import archives
 from demandkit.llm.components import connected_components
 from demandkit.llm.embedding_dedup import near_vectors
 from demandkit.llm.main_text import extract_main_text, main_text
+from demandkit.llm.page_tree import merged, parse, wrapper_of
 from tests.llm import plain
 
 
@@ -50,6 +52,27 @@ def test_wrappers_tell_template_from_content(spark):
     assert found == {i: f"story {i} more story {i} & inline" for i in range(5)} | {10: "A b", 11: "", 12: "plain"}
 
 
+def test_names_alone_dont_cost_an_article():
+    """Made-up pages in class styles of common site builders."""
+    kept = {"<div class='has-sidebar'><article>text one</article></div>": "text one",
+            "<article><div class='elementor-widget'>a b</div><div class='elementor-widget'>c d</div></article>": "a b c d",
+            "<main><div class='tags-and-text'>text</div></main>": "text",
+            "<article><div class='post-header'><h1>Title</h1></div><p>body</article>": "Title body",
+            "<div class='post comments-open'><article>text</article></div>": "text",
+            "<article>text<div class='comment-list'>many more words of readers</div></article>": "text",
+            "<article>the text</article><div id='comments'><article>a reader's</article></div>": "the text",
+            "<div class=widget>x</div><div class='sidebar-left'>y</div><div class=story>a longer story</div>": "a longer story"}
+    assert {html: main_text(html) for html in kept} == kept
+
+
+def test_long_tables_are_matched_quickly():
+    page = lambda rows: parse("<table>" + "".join(f"<tr class=c{'ab'[i % 2]}><td>{i}" for i in range(rows)) + "</table>")
+    one, other = (wrapper_of("page", [page(rows)]) for rows in (5_000, 4_000))
+    begun = time.process_time()
+    both = merged(one, other)
+    assert time.process_time() - begun < 2 and len(both["inside"][0]["inside"]) == 5_000
+
+
 def test_wrappers_work_inside_main_elements(spark):
     """Made-up pages whose main element also holds a notice; three copies of one article keep their list."""
     page = "<main><div>Read our rules</div><div>story {0}</div>{1}</main><p>outside {0}"

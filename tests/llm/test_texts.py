@@ -19,12 +19,12 @@ def test_language_accuracy_on_held_out_texts(spark):
     letters = {"aa": "abcdefgh ", "bb": "eghijklm "}
     rows = [(i, "".join(rng.choices(letters[lang], k=rng.randint(40, 900))), lang)
             for i in range(240) for lang in [("aa", "bb")[i % 2]]]
-    rows += [(900, None, "aa"), (901, "123 !?", "bb"), (902, "", "aa")]
+    rows += [(900, None, "aa"), (901, "123 !?", "bb"), (902, "", "aa"), (903, "½ ² ① Ⅷ", "bb")]
     docs = spark.createDataFrame(rows, "doc_id long, text string, lang string").withColumn("score", F.lit("clash"))
     network = learn_languages(docs.where("doc_id < 120"))
     found = {r.doc_id: r for r in identify_languages(docs, network).collect()}
     assert len(found) == len(rows) and all(0 <= r.score <= 1 for r in found.values())
-    assert all(found[i].lang_pred == UNKNOWN for i in (900, 901, 902))
+    assert all(found[i].lang_pred == UNKNOWN for i in (900, 901, 902, 903))
     assert sum(found[i].lang_pred == found[i].lang for i in range(120, 240)) >= 114
     assert identify_languages(docs, learn_languages(docs.where("false"))).where("lang_pred = 'und'").count() == len(rows)
 
