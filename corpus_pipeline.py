@@ -20,9 +20,12 @@ from demandkit.llm.storage import saved
 
 
 def keep_known_languages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Drop documents that are in no language: null texts and texts without a letter."""
+    """Give every document the language of its text, and drop those in none: null texts and texts without a letter.
+
+    Labels that were missing or wrong are replaced.
+    """
     found = identify_languages(docs, learn_languages(docs))
-    return found.where(F.col("lang_pred") != UNKNOWN).select(*docs.columns)
+    return found.where(F.col("lang_pred") != UNKNOWN).withColumn("lang", F.col("lang_pred")).select(*docs.columns)
 
 
 def _without(docs: DataFrame, decisions: DataFrame) -> DataFrame:
