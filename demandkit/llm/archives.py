@@ -12,6 +12,7 @@ the ranges, and the ranges are then read record by record from there.
 from __future__ import annotations
 
 import base64
+import datetime as dt
 import hashlib
 import uuid
 import zlib
@@ -27,6 +28,9 @@ MAGIC = b"\x1f\x8b\x08"
 #: Bytes of an archive that one task searches, bytes read at a time, and payload bytes handed on at a time.
 RANGE_BYTES, READ_BYTES, BATCH_BYTES = 4 << 20, 1 << 16, 8 << 20
 _GZIP = 31  # zlib's window setting for gzip members
+_NAME, _HTML, _HTTP = "urn:page:", "text/html; charset=utf-8", "application/http"
+#: The standard's name for revisits that were found by comparing payload digests.
+IDENTICAL_PAYLOAD = "http://netpreserve.org/warc/1.1/revisit/identical-payload-digest"
 
 
 def payload_digest(payload: bytes) -> str:
@@ -34,44 +38,58 @@ def payload_digest(payload: bytes) -> str:
     return base64.b32encode(hashlib.sha1(payload).digest()).decode()
 
 
-def _record(headers: dict[str, object], payload: bytes) -> bytes:
+def _record(headers: dict[str, object], block: bytes) -> bytes:
     lines = [f"{k}: {' '.join(str(v).split())}" for k, v in headers.items() if v is not None]
-    head = "\r\n".join(["WARC/1.1", *lines, f"Content-Length: {len(payload)}", "", ""]).encode()
+    head = "\r\n".join(["WARC/1.1", *lines, f"Content-Length: {len(block)}", "", ""]).encode()
     packer = zlib.compressobj(1, zlib.DEFLATED, _GZIP)
-    return packer.compress(head + payload + b"\r\n\r\n") + packer.flush()
+    return packer.compress(head + block + b"\r\n\r\n") + packer.flush()
 
 
-def _headers(kind: str, page_id: int, url: str | None, digest: str, size: int, refers_to: int | None = None) -> dict:
-    return {"WARC-Type": kind, "WARC-Record-ID": f"<urn:page:{page_id}>", "WARC-Target-URI": url,
-            "WARC-Payload-Digest": f"sha1:{digest}", "X-Payload-Length": size,
-            "WARC-Refers-To": None if refers_to is None else f"<urn:page:{refers_to}>",
-            "Content-Type": "text/html; charset=utf-8"}
+def _headers(kind: str, date: str, page_id: int, url: str | None, digest: str, size: int) -> dict:
+    return {"WARC-Type": kind, "WARC-Record-ID": f"<{_NAME}{page_id}>", "WARC-Date": date,
+            "WARC-Target-URI": url or f"{_NAME}{page_id}", "WARC-Payload-Digest": f"sha1:{digest}", "X-Payload-Length": size}
 
 
-def _packed(frames: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+def response_record(date: str, page_id: int, url: str | None, digest: str, payload: bytes) -> bytes:
+    """A page as a response record; under a web address its block is a whole HTTP message."""
+    headers = _headers("response", date, page_id, url, digest, len(payload))
+    if (url or "").lower().startswith(("http:", "https:")):
+        message = f"HTTP/1.1 200 OK\r\nContent-Type: {_HTML}\r\nContent-Length: {len(payload)}\r\n\r\n".encode()
+        return _record(headers | {"Content-Type": f"{_HTTP}; msgtype=response"}, message + payload)
+    return _record(headers | {"Content-Type": _HTML}, payload)
+
+
+def revisit_record(date: str, page_id: int, url: str | None, digest: str, size: int, refers_to: int) -> bytes:
+    """A page whose payload is that of another page's response."""
+    return _record(_headers("revisit", date, page_id, url, digest, size) | {
+        "WARC-Profile": IDENTICAL_PAYLOAD, "WARC-Refers-To": f"<{_NAME}{refers_to}>"}, b"")
+
+
+def _packed(frames: Iterator[pd.DataFrame], date: str) -> Iterator[pd.DataFrame]:
     """Each page as a finished response record."""
     for frame in frames:
         rows = []
         for page_id, url, html in zip(frame["page_id"], frame["url"], frame["html"]):
             payload = (html or "").encode("utf-8", "surrogatepass")
             digest = payload_digest(payload)
-            rows.append((page_id, url, digest, len(payload),
-                         _record(_headers("response", page_id, url, digest, len(payload)), payload)))
+            rows.append((page_id, url, digest, len(payload), response_record(date, page_id, url, digest, payload)))
         yield pd.DataFrame(rows, columns=["page_id", "url", "digest", "size", "record"])
 
 
-def write_archives(pages: DataFrame, folder: str, revisit_least: int = 0) -> DataFrame:
+def write_archives(pages: DataFrame, folder: str, revisit_least: int = 0, at: dt.datetime | None = None) -> DataFrame:
     """Write one WARC record per page below ``folder`` and return the archives written.
 
     Needs ``page_id`` (distinct, not null), ``url`` and ``html``; other columns
     are ignored. The payload is the html in UTF-8; null counts as empty. Of
     records with equal payloads of at least ``revisit_least`` bytes only the one
     with the largest ``page_id`` is stored as a response; the others become
-    revisits that refer to it. Returns ``path`` and ``bytes`` of each archive;
+    revisits that refer to it. A page without ``url`` is filed under its own
+    record's name. All records carry the time ``at``, by default now. Returns ``path`` and ``bytes`` of each archive;
     files of failed attempts are not among them. An empty table writes none.
     """
+    date = (at or dt.datetime.now(dt.timezone.utc)).strftime("%Y-%m-%dT%H:%M:%SZ")
     packed = saved(pages.select("page_id", "url", "html").mapInPandas(
-        _packed, "page_id long, url string, digest string, size long, record binary"), "records")
+        lambda frames: _packed(frames, date), "page_id long, url string, digest string, size long, record binary"), "records")
     facts = packed.select("page_id", "digest", "size")
     latest = saved(facts.where(F.col("size") >= revisit_least).groupBy("digest").agg(
         F.max("page_id").alias("response"), F.count(F.lit(1)).alias("pages")).where("pages > 1").drop("pages"), "latest")
@@ -84,8 +102,8 @@ def write_archives(pages: DataFrame, folder: str, revisit_least: int = 0) -> Dat
         with store.open_output_stream(f"{root}/{name}", compression=None) as out:
             for frame in frames:
                 for row in frame.itertuples():
-                    record = row.record if pd.isna(row.response) else _record(_headers(
-                        "revisit", row.page_id, row.url, row.digest, row.size, int(row.response)), b"")
+                    record = row.record if pd.isna(row.response) else revisit_record(
+                        date, row.page_id, row.url, row.digest, row.size, int(row.response))
                     out.write(record)
                     size += len(record)
         if size:
@@ -163,7 +181,8 @@ def _spread(ranges: DataFrame) -> DataFrame:
 def _parse(text: bytes) -> tuple[dict[str, str], bytes]:
     head, _, rest = text.partition(b"\r\n\r\n")
     headers = dict(line.split(": ", 1) for line in head.decode("utf-8", "replace").split("\r\n")[1:] if ": " in line)
-    return headers, rest[:int(headers.get("Content-Length", 0))]
+    block = rest[:int(headers.get("Content-Length", 0))]
+    return headers, block.partition(b"\r\n\r\n")[2] if headers.get("Content-Type", "").startswith(_HTTP) else block
 
 
 def _records(frames: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
@@ -186,8 +205,9 @@ def _records(frames: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
                         used += len(piece)
                     left = unpacker.unused_data
                     headers, payload = _parse(b"".join(parts))
-                    rows.append((path, at, headers.get("WARC-Type"), headers.get("WARC-Record-ID"),
-                                 headers.get("WARC-Target-URI"), headers.get("WARC-Refers-To"),
+                    record_id, url = headers.get("WARC-Record-ID"), headers.get("WARC-Target-URI")
+                    rows.append((path, at, headers.get("WARC-Type"), record_id, None if f"<{url}>" == record_id else url,
+                                 headers.get("WARC-Refers-To"),
                                  headers.get("WARC-Payload-Digest", "").removeprefix("sha1:") or None,
                                  int(headers.get("X-Payload-Length", len(payload))), payload))
                     held += len(payload)

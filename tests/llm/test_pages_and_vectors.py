@@ -43,6 +43,28 @@ def test_archives_ignore_records_inside_payloads(spark, scratch):
         assert ids == ["<urn:page:1>", "<urn:page:2>"] * 5
 
 
+def test_records_carry_the_required_fields():
+    """Made-up pages as records that other readers of the format accept."""
+    def fields(record):
+        head, _, block = zlib.decompress(record, 31).partition(b"\r\n\r\n")
+        first, *lines = head.decode().split("\r\n")
+        assert first == "WARC/1.1" and block.endswith(b"\r\n\r\n")
+        found = dict(line.split(": ", 1) for line in lines)
+        assert int(found["Content-Length"]) == len(block) - 4
+        assert {"WARC-Record-ID", "WARC-Type", "WARC-Date", "WARC-Target-URI"} <= found.keys()
+        return found, block[:-4]
+
+    date, digest = "2024-01-02T03:04:05Z", archives.payload_digest(b"<p>x")
+    found, block = fields(archives.response_record(date, 7, "https://a/b", digest, b"<p>x"))
+    assert found["Content-Type"] == "application/http; msgtype=response" and found["WARC-Date"] == date
+    assert block.startswith(b"HTTP/1.1 200 OK\r\n") and block.endswith(b"\r\nContent-Length: 4\r\n\r\n<p>x")
+    found, block = fields(archives.response_record(date, 7, None, digest, b"<p>x"))
+    assert (found["WARC-Target-URI"], block) == ("urn:page:7", b"<p>x")
+    found, block = fields(archives.revisit_record(date, 7, "https://a/b", digest, 4, 9))
+    assert found["WARC-Profile"].endswith("/revisit/identical-payload-digest") and block == b""
+    assert found["WARC-Refers-To"] == "<urn:page:9>" and found["WARC-Payload-Digest"] == f"sha1:{digest}"
+
+
 def test_wrappers_tell_template_from_content(spark):
     """Made-up pages without telling elements: what stays the same on a host is its template."""
     page = "<div><div>Welcome to us</div><div>{0}<br>more {0} &amp; <i>in</i>line</div><div>All rights</div></div>"
