@@ -1,16 +1,19 @@
 """Near-duplicate vectors by Euclidean p-stable hashing and exact cosine checks.
 
 Vectors are scaled to length one and projected on random Gaussian directions;
-each projection is shifted and cut into steps of ``WIDTH``. ``PROJECTIONS``
-steps together name a bucket, in each of ``TABLES`` tables. Vectors that meet
-in a bucket are compared exactly; of equal vectors only the first takes part,
+each projection is shifted and cut into steps of ``WIDTH``. Several steps
+together name a bucket, in each of several tables. Their numbers grow with the
+vectors, so that unrelated ones meet about equally often in tables of any
+size. Vectors that meet in a bucket are compared exactly; of equal vectors only the first takes part,
 with their number as its weight. A crowded bucket is cut into blocks whose
 pairs are spread over tasks, and only sums and spanning links leave a task.
 """
 
 from __future__ import annotations
 
+import math
 from collections.abc import Iterator
+from dataclasses import dataclass
 
 import numpy as np
 import pandas as pd
@@ -21,11 +24,34 @@ from demandkit.llm.components import connected_components
 from demandkit.llm.storage import salted_join, saved
 
 COSINE = 0.9
-TABLES, PROJECTIONS, WIDTH = 48, 12, 2.0
+WIDTH = 2.0
+#: Share of the pairs at the threshold that may share no bucket, projections for small tables, and what counts as small.
+MISSED, LEAST_PROJECTIONS, SMALL = 0.01, 12, 5_000
 #: Vectors compared in one piece: small buckets of a table together, or a block of a crowded one.
 BLOCK = 512
 
 
+def same_step(cosine: float) -> float:
+    """Probability that two vectors of length one fall into the same step of a projection."""
+    ratio = WIDTH / math.sqrt(2 - 2 * cosine)
+    return math.erf(ratio / math.sqrt(2)) - math.sqrt(2 / math.pi) / ratio * (1 - math.exp(-ratio * ratio / 2))
+
+
+@dataclass(frozen=True)
+class Hashing:
+    """Number of tables and of projections that name a bucket in each."""
+
+    tables: int
+    projections: int
+
+    @staticmethod
+    def of(vectors: int) -> Hashing:
+        """As many projections as keep unrelated vectors apart, and the tables that then find the related ones."""
+        more = math.log(max(1.0, vectors / SMALL)) / -math.log(same_step(0.0))
+        projections = LEAST_PROJECTIONS + math.ceil(more)
+        return Hashing(math.ceil(math.log(MISSED) / math.log1p(-same_step(COSINE) ** projections)), projections)
+
+
 def _unit(vectors: pd.Series) -> tuple[np.ndarray, np.ndarray]:
     """Vectors of length one in double precision, and which rows have one."""
     rows = [None if v is None else np.asarray(v, dtype=np.float64) for v in vectors]
@@ -34,22 +60,22 @@ def _unit(vectors: pd.Series) -> tuple[np.ndarray, np.ndarray]:
     return out / np.linalg.norm(out, axis=1, keepdims=True), fine
 
 
-def _steps(unit: np.ndarray) -> np.ndarray:
+def _steps(unit: np.ndarray, hashing: Hashing) -> np.ndarray:
     """Bucket of every vector in every table."""
-    rng = np.random.default_rng(20_231)
-    directions = rng.standard_normal((unit.shape[1], TABLES * PROJECTIONS))
-    shifts = rng.random(TABLES * PROJECTIONS) * WIDTH
-    steps = np.floor((unit @ directions + shifts) / WIDTH).astype(np.int64).reshape(len(unit), TABLES, PROJECTIONS)
-    odd = rng.integers(1, 2**62, PROJECTIONS) * 2 + 1
+    rng, count = np.random.default_rng(20_231), hashing.tables * hashing.projections
+    directions = rng.standard_normal((unit.shape[1], count))
+    shifts = rng.random(count) * WIDTH
+    steps = np.floor((unit @ directions + shifts) / WIDTH).astype(np.int64).reshape(len(unit), hashing.tables, -1)
+    odd = rng.integers(1, 2**62, hashing.projections) * 2 + 1
     with np.errstate(over="ignore"):
         return (steps * odd).sum(2)
 
 
-def _hashed(frames: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+def _hashed(frames: Iterator[pd.DataFrame], hashing: Hashing) -> Iterator[pd.DataFrame]:
     for frame in frames:
         unit, fine = _unit(frame["embedding"])
         if len(unit):
-            yield pd.DataFrame({"vec_id": frame["vec_id"][fine], "buckets": list(_steps(unit))})
+            yield pd.DataFrame({"vec_id": frame["vec_id"][fine], "buckets": list(_steps(unit, hashing))})
 
 
 def _roots(linked: np.ndarray) -> np.ndarray:
@@ -70,7 +96,7 @@ def _identity(vector: Column) -> Column:
     return F.when(fine, F.struct(F.xxhash64(vector), F.xxhash64(F.lit(1), vector)))
 
 
-def _compare(rows: pd.DataFrame) -> pd.DataFrame:
+def _compare(rows: pd.DataFrame, hashing: Hashing) -> pd.DataFrame:
     """Count links between two blocks of a bucket, or within one, and link each component to its smallest vector."""
     rows = rows.sort_values("vec_id", kind="stable")
     ids, side, table = rows["vec_id"].to_numpy(), rows["side"].to_numpy(), int(rows["table"].iloc[0])
@@ -82,7 +108,7 @@ def _compare(rows: pd.DataFrame) -> pd.DataFrame:
     bucket = rows["bucket"].to_numpy()
     linked &= bucket[:, None] == bucket[None, :]
     ours, theirs = np.nonzero(linked)
-    steps = _steps(unit)[:, :table]
+    steps = _steps(unit, hashing)[:, :table]
     # A pair that met in an earlier table was counted there.
     fresh = np.ones(len(ours), dtype=bool)
     for at in range(0, len(ours), 1 << 16):
@@ -131,13 +157,15 @@ def _links(vectors: DataFrame) -> DataFrame:
 
     Takes ``vec_id``, ``embedding`` and ``copies``, the number of vectors that each stands for.
     """
-    placed = saved(vectors.mapInPandas(_hashed, "vec_id long, buckets array<long>")
+    count = vectors.count()
+    hashing = Hashing.of(count)
+    placed = saved(vectors.mapInPandas(lambda frames: _hashed(frames, hashing), "vec_id long, buckets array<long>")
                    .select("vec_id", F.posexplode("buckets").alias("table", "bucket")), "buckets")
     crowds = saved(placed.groupBy("table", "bucket").agg(F.count(F.lit(1)).alias("crowd")).where("crowd > 1")
                    .select(F.struct("table", "bucket").alias("place"), F.ceil(F.col("crowd") / BLOCK).alias("blocks")), "crowds")
     members = salted_join(placed.select("vec_id", F.struct("table", "bucket").alias("place")), crowds, "place", "vec_id")
     # Small buckets share a cell. Each block of a crowded one meets itself and every other block once.
-    cells = max(1, vectors.count() // BLOCK)
+    cells = max(1, count // BLOCK)
     alone = F.col("blocks") > 1
     meetings = members.select(
         "vec_id", "place.*", alone.alias("crowded"), F.pmod(F.xxhash64("vec_id"), F.col("blocks")).alias("side"),
@@ -145,4 +173,4 @@ def _links(vectors: DataFrame) -> DataFrame:
         F.explode(F.sequence(F.lit(0).cast("long"), F.col("blocks") - 1)).alias("other"))
     meetings = meetings.withColumns({"low": F.least("side", "other"), "high": F.greatest("side", "other")}).drop("other")
     return saved(meetings.join(vectors, "vec_id").groupBy("table", "crowded", "cell", "low", "high")
-                 .applyInPandas(_compare, "vec_id long, links long, root long"), "links")
+                 .applyInPandas(lambda rows: _compare(rows, hashing), "vec_id long, links long, root long"), "links")

@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 
 from demandkit.llm import archives
 from demandkit.llm.components import connected_components
-from demandkit.llm.embedding_dedup import near_vectors
+from demandkit.llm.embedding_dedup import Hashing, near_vectors, same_step
 from demandkit.llm.main_text import extract_main_text, main_text
 from demandkit.llm.page_tree import merged, parse, wrapper_of
 from tests.llm import plain
@@ -132,6 +132,14 @@ def test_near_vectors_match_all_pairs(spark):
     assert near_vectors(frame.where("false")).count() == 0
 
 
+def test_hashing_keeps_pace_with_the_table():
+    """At every size, unrelated vectors meet about as often, and pairs at the threshold are missed as rarely."""
+    for count in (10, 5_000, 50_000, 10**6, 10**9):
+        hashing = Hashing.of(count)
+        assert count * same_step(0.0) ** hashing.projections <= 1
+        assert (1 - same_step(0.9) ** hashing.projections) ** hashing.tables <= 0.01
+
+
 def test_components_of_a_chain_and_a_hub(spark):
     rng = random.Random(8)
     links = [(i, i + 1) for i in range(100, 160)] + [(500, i) for i in range(501, 700)] + [(7, 7), (None, 3), (160, 100)]
