@@ -9,6 +9,8 @@ it are reliable signs of one kind. All of it runs as DataFrame operations.
 
 from __future__ import annotations
 
+from functools import reduce
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.window import Window
@@ -30,8 +32,11 @@ FORMS = {
     "number": r"(?<![0-9A-Za-z.])[+(]?[0-9](?:[\x20().-]{0,2}[0-9]){6,18}+(?![0-9A-Za-z])",
 }
 FORM_KINDS = {"address": ("email",), "number": ("ip", "card", "phone")}
-#: A context is reliable with this many different seeds of one kind and this share of all it stands beside.
-LEAST_SEEDS, LEAST_SHARE, ROUNDS = 5, 0.9, 2
+#: A context is a reliable sign of a kind if it stands beside this many different identifiers of it, if they are this
+#: share of what is decided there, and this share of everything there.
+LEAST_SEEDS, LEAST_SHARE, LEAST_KNOWN = 5, 0.9, 0.5
+#: What a number is if it's too long for a phone number and its check digit is wrong.
+_NOTHING = "nothing"
 _CONTEXT_CHARACTERS = 60
 
 
@@ -79,7 +84,7 @@ def personal_data(docs: DataFrame) -> DataFrame:
     found = (docs.where(text.rlike("[0-9@]") | text.contains("(at)") | text.contains("[at]"))
              .select("doc_id", F.explode(F.array(*named)).alias("matches"))
              .select("doc_id", F.posexplode("matches").alias("place", "match")).select("doc_id", "place", "match.*")
-            .where("value IS NOT NULL"))  # after the last match there is only text
+             .where("value IS NOT NULL"))  # after the last match there is only text
     so_far = Window.partitionBy("doc_id", "name").orderBy("place")
     stop = F.sum(F.col("gap") + F.char_length("value")).over(so_far)
     found = saved(found.withColumn("stop", stop).withColumn("start", F.col("stop") - F.char_length("value"))
@@ -100,24 +105,28 @@ def _by_context(candidates: DataFrame, base: DataFrame) -> DataFrame:
     contexts = F.array(
         F.concat(F.lit("before "), F.regexp_extract(F.lower("before"), rf"({word}[^\p{{L}}\p{{N}}]*)$", 1)),
         F.concat(F.lit("after "), F.regexp_extract(F.lower("after"), rf"^([^\p{{L}}\p{{N}}]*{word})", 1)))
-    edges = saved(labelled.select("name", F.lower("value").alias("instance"), "kind", F.explode(contexts).alias("context"))
+    digits = _digits(F.col("value"))
+    disproved = (F.col("name") == "number") & F.char_length(digits).between(16, 19) & ~_luhn(digits)
+    edges = saved(labelled.select("name", F.lower("value").alias("instance"), F.coalesce("kind", F.when(disproved, _NOTHING)).alias("kind"),
+                                  F.explode(contexts).alias("context"))
                   .groupBy("name", "instance", "context").agg(F.min("kind").alias("kind")), "edges")
-    known = edges
-    for _ in range(ROUNDS):
-        votes = known.groupBy("name", "context", "kind").agg(F.count(F.lit(1)).alias("instances"))
-        total = F.sum("instances").over(Window.partitionBy("name", "context"))
+    every = Window.partitionBy("name", "context")
+    found: list[DataFrame] = []
+    while not found or not found[-1].isEmpty():
+        votes = edges.groupBy("name", "context", "kind").agg(F.count(F.lit(1)).alias("instances"))
+        decided = F.sum(F.when(F.col("kind").isNotNull(), F.col("instances"))).over(every)
         reliable = saved(
-            votes.withColumn("share", F.col("instances") / total)
-            .where(f"kind IS NOT NULL AND instances >= {LEAST_SEEDS} AND share >= {LEAST_SHARE}")
-            .select(F.struct("name", "context").alias("place"), F.col("kind").alias("sign"), "share"), "contexts")
-        # An unknown instance takes the kind of its most reliable context and votes along in the next round.
+            votes.withColumns({"share": F.col("instances") / decided, "known": F.col("instances") / F.sum("instances").over(every)})
+            .where(f"kind <> '{_NOTHING}' AND instances >= {LEAST_SEEDS} AND share >= {LEAST_SHARE} AND known >= {LEAST_KNOWN}")
+            .select(F.struct("name", "context").alias("place"), F.col("kind").alias("sign"), "share", "known"), "contexts")
+        # An undecided instance takes the kind of its most reliable context and counts as known from then on.
         beside = salted_join(edges.where("kind IS NULL").select(F.struct("name", "context").alias("place"), "instance"),
                              reliable, "place", "instance")
-        learned = saved(beside.groupBy(F.col("place.name").alias("name"), "instance")
-                        .agg(F.max(F.struct("share", "sign"))["sign"].alias("learned")), "learned")
-        known = (edges.join(learned, ["name", "instance"], "left")
-                 .select("name", "instance", "context", F.coalesce("kind", "learned").alias("kind")))
-    learned = learned.withColumnRenamed("name", "form")
+        found.append(saved(beside.groupBy(F.col("place.name").alias("name"), "instance")
+                    .agg(F.max(F.struct("share", "known", "sign"))["sign"].alias("learned")), "learned"))
+        edges = saved(edges.join(found[-1], ["name", "instance"], "left")
+                      .select("name", "instance", "context", F.coalesce("kind", "learned").alias("kind")), "edges")
+    learned = reduce(DataFrame.unionByName, found).withColumnRenamed("name", "form")
     return (labelled.where("kind IS NULL").drop("kind")
             .join(learned, (F.col("name") == F.col("form")) & (F.lower("value") == F.col("instance")))
             .select("doc_id", F.col("learned").alias("kind"), "start", "stop", "value"))

@@ -57,6 +57,27 @@ def test_contexts_reveal_other_notations(spark):
     assert [(r.doc_id, r.kind, r.value) for r in found] == [(20, "phone", "555 010 7777")]
 
 
+def test_contexts_find_planted_notations(spark):
+    """Made-up contacts: a fifth of the addresses and a quarter of the phone numbers are in notations without a pattern.
+
+    Addresses follow one word each; most of the odd numbers stand between words that others introduce one after another.
+    Numbers after a common word stay out, though some phone numbers follow it too.
+    """
+    rows, planted = [], set()
+    for i in range(100):
+        value = f"user{i} (at) host{i}" if i % 5 == 0 else f"user{i}@host{i}.example"
+        rows.append(f"{'mailto' if i % 2 else 'write'} {value} please")
+        planted |= {(len(rows) - 1, value)} if i % 5 == 0 else set()
+    for i in range(120):
+        value = f"555 01{i:03} 44" if i % 4 == 0 else f"+1 555 01{i:03} 44"
+        rows.append(f"{('dial', 'ring', 'text')[i // 40]} {value} {('today', 'tonight', 'soon')[(i + 20) // 40 % 3]}")
+        planted |= {(len(rows) - 1, value)} if i % 4 == 0 else set()
+    rows += [f"there is +1 555 02{i:03} 99" for i in range(10)] + [f"there is {70_000_000 + 977 * i}" for i in range(300)]
+    docs = spark.createDataFrame(list(enumerate(rows)), "doc_id long, text string")
+    found = {(r.doc_id, r.value) for r in personal_data(docs).where("by_context").collect()}
+    assert found <= planted and len(found) >= 0.9 * len(planted)
+
+
 def test_token_files_round_trip(spark, scratch):
     from tokenizers import Tokenizer
 
