@@ -166,3 +166,12 @@ def test_salted_lookup_equals_broadcast_lookup(spark, data_dir):
     assert "__salt" in plan
     ok, msg = rows_match([tuple(r) for r in broadcast.collect()], [tuple(r) for r in salted.collect()])
     assert ok, msg
+
+
+def test_infinite_prices_are_rejected(spark):
+    from demandkit import schemas
+
+    rows = [(i, 1, T0, "2024-09-01", "Alpha", 1, price, None, None) for i, price in enumerate([1.0, float("inf"), float("nan"), -float("inf")])]
+    products = spark.createDataFrame([("Alpha", None, None, None, None)], schemas.PRODUCTS)
+    checked = L.validate_demand_lines(spark.createDataFrame(rows, schemas.LINES), products).collect()
+    assert {r.Line_ID: r.Reason for r in checked} == {0: None, 1: "bad_price", 2: "bad_price", 3: "bad_price"}
