@@ -60,12 +60,15 @@ def _unit(vectors: pd.Series) -> tuple[np.ndarray, np.ndarray]:
     return out / np.linalg.norm(out, axis=1, keepdims=True), fine
 
 
-def _steps(unit: np.ndarray, hashing: Hashing) -> np.ndarray:
-    """Bucket of every vector in every table."""
+def _steps(unit: np.ndarray, hashing: Hashing, tables: int | None = None) -> np.ndarray:
+    """Bucket of every vector in the first ``tables`` tables, by default in all."""
     rng, count = np.random.default_rng(20_231), hashing.tables * hashing.projections
     directions = rng.standard_normal((unit.shape[1], count))
     shifts = rng.random(count) * WIDTH
-    steps = np.floor((unit @ directions + shifts) / WIDTH).astype(np.int64).reshape(len(unit), hashing.tables, -1)
+    tables = hashing.tables if tables is None else tables
+    wanted = slice(0, tables * hashing.projections)
+    steps = np.floor((unit @ directions[:, wanted] + shifts[wanted]) / WIDTH).astype(np.int64)
+    steps = steps.reshape(len(unit), tables, hashing.projections)
     odd = rng.integers(1, 2**62, hashing.projections) * 2 + 1
     with np.errstate(over="ignore"):
         return (steps * odd).sum(2)
@@ -108,12 +111,13 @@ def _compare(rows: pd.DataFrame, hashing: Hashing) -> pd.DataFrame:
     bucket = rows["bucket"].to_numpy()
     linked &= bucket[:, None] == bucket[None, :]
     ours, theirs = np.nonzero(linked)
-    steps = _steps(unit, hashing)[:, :table]
-    # A pair that met in an earlier table was counted there.
+    # A pair that met in an earlier table was counted there. Only linked vectors need their buckets for that.
+    involved, place = np.unique(ours, return_inverse=True)
+    steps, partner = _steps(unit[involved], hashing, table), np.searchsorted(involved, theirs)
     fresh = np.ones(len(ours), dtype=bool)
     for at in range(0, len(ours), 1 << 16):
         part = slice(at, at + (1 << 16))
-        fresh[part] = ~(steps[ours[part]] == steps[theirs[part]]).any(1)
+        fresh[part] = ~(steps[place[part]] == steps[partner[part]]).any(1)
     copies = rows["copies"].to_numpy()
     counts = np.bincount(ours[fresh], copies[theirs[fresh]], len(ids)).astype(np.int64)
     root = ids[_roots(linked)]
