@@ -8,12 +8,12 @@ windows.
 
 from __future__ import annotations
 
+import re
 from collections.abc import Iterator
 from dataclasses import dataclass
 
 import numpy as np
 import pandas as pd
-import regex
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.window import Window
@@ -24,7 +24,7 @@ WINDOW, WIDTHS, FILTERS, EMBEDDING = 256, (2, 3, 4), 16, 8
 SAMPLE_DOCUMENTS, SAMPLE_WINDOWS = 400, 6
 EPOCHS, BATCH, RATE = 6, 64, 0.01
 UNKNOWN = "und"
-_LETTER = regex.compile(r"\p{L}")
+_SIGN = re.compile(r"[^\W\d_]")  # letters, and numbers such as fractions
 _BATCH_WINDOWS = 512
 
 
@@ -66,6 +66,10 @@ def _softmax(scores: np.ndarray) -> np.ndarray:
     return scores / scores.sum(1, keepdims=True)
 
 
+def has_letter(text: str) -> bool:
+    return any(sign[0].isalpha() for sign in _SIGN.finditer(text))
+
+
 def windows_of(data: bytes) -> np.ndarray:
     """A text's bytes as rows of ``WINDOW``; the last row is filled up with spaces."""
     rows = np.full((max(1, -(-len(data) // WINDOW)), WINDOW), 0x20, dtype=np.uint8)
@@ -152,7 +156,7 @@ def identify_languages(docs: DataFrame, network: ByteNetwork | None) -> DataFram
     def predict(batches: Iterator[pd.Series]) -> Iterator[pd.DataFrame]:
         for texts in batches:
             found = [(UNKNOWN, 0.0)] * len(texts)
-            usable = [i for i, t in enumerate(texts) if network and t is not None and _LETTER.search(t)]
+            usable = [i for i, t in enumerate(texts) if network and t is not None and has_letter(t)]
             waiting: list[tuple[int, np.ndarray]] = []
             for i in usable:
                 rows = windows_of(texts.iloc[i].encode("utf-8", "surrogatepass"))
