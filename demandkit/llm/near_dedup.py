@@ -26,7 +26,7 @@ from pyspark.sql.window import Window
 
 from demandkit.llm.components import connected_components
 from demandkit.llm.shingles import mix, shingle_sets
-from demandkit.llm.storage import salted_join, saved
+from demandkit.llm.storage import bounded, salted_join, saved
 
 REGISTERS = 120
 #: Share of the pairs just at the threshold that may have no band in common.
@@ -144,7 +144,7 @@ def near_duplicates(docs: DataFrame, percent: int = 85) -> DataFrame:
 def _class_links(docs: DataFrame, sketched: DataFrame, members: DataFrame, percent: int) -> DataFrame:
     """All links needed between classes, as (a, b)."""
     heads = members.where("n_shingles > 0 AND doc_id = class_id").select("doc_id")
-    banded = (sketched.join(heads, "doc_id")
+    banded = (sketched.join(bounded(heads), "doc_id")
               .select("doc_id", F.posexplode("bands").alias("band", "value"))
               .select("doc_id", F.xxhash64("band", "value").alias("bucket")))
     banded = saved(banded, "bands")
@@ -157,8 +157,8 @@ def _class_links(docs: DataFrame, sketched: DataFrame, members: DataFrame, perce
         F.max(F.struct("central", (-F.col("doc_id")).alias("lowest"))).alias("top"))
         .select("bucket", (-F.col("top.lowest")).alias("pivot")), "pivots")
     with_pivot = saved(salted_join(shared, pivots, "bucket", "doc_id").select("bucket", "doc_id", "pivot"), "pivoted")
-    pairs = (with_pivot.where("doc_id <> pivot")
-             .select(F.col("doc_id").alias("a"), F.col("pivot").alias("b")).distinct())
+    pairs = saved(with_pivot.where("doc_id <> pivot")
+                  .select(F.col("doc_id").alias("a"), F.col("pivot").alias("b")).distinct(), "pairs")
 
     sketches = saved(sketched.join(central.select("doc_id"), "doc_id").select("doc_id", "n_shingles", "sketch"),
                      "candidates")
@@ -177,12 +177,13 @@ def _class_links(docs: DataFrame, sketched: DataFrame, members: DataFrame, perce
     mixed = saved(parted.groupBy("bucket").agg(F.min("part").alias("low"), F.max("part").alias("high"))
                   .where("low < high").select("bucket"), "mixed")
     open_docs = saved(salted_join(parted, mixed, "bucket", "doc_id").select("doc_id", "part").distinct(), "open")
-    rest = _prefix_pairs(docs, open_docs, percent)
+    rest = saved(_prefix_pairs(docs, open_docs, percent), "rest")
     return links.unionByName(_confirmed(docs, rest, percent))
 
 
 def _beside(pairs: DataFrame, rows: DataFrame) -> DataFrame:
     """Put the columns of both documents beside each pair (a, b), with suffixes _a and _b."""
+    pairs = bounded(pairs)
     for side in ("a", "b"):
         renamed = rows.select(F.col("doc_id").alias(side),
                               *(F.col(c).alias(f"{c}_{side}") for c in rows.columns if c != "doc_id"))
@@ -192,12 +193,12 @@ def _beside(pairs: DataFrame, rows: DataFrame) -> DataFrame:
 
 def _sets(docs: DataFrame, wanted: DataFrame) -> DataFrame:
     """Full shingle sets of the wanted documents."""
-    return docs.join(wanted.select("doc_id").distinct(), "doc_id").mapInPandas(
+    return docs.join(bounded(wanted.select("doc_id").distinct()), "doc_id").mapInPandas(
         _full_sets, "doc_id long, shingles array<long>")
 
 
 def _confirmed(docs: DataFrame, pairs: DataFrame, percent: int) -> DataFrame:
-    """The pairs (a, b) whose full sets reach the threshold."""
+    """The pairs (a, b), a stored table, whose full sets reach the threshold."""
     wanted = pairs.select(F.explode(F.array("a", "b")).alias("doc_id"))
     sets = saved(_sets(docs, wanted), "sets")
     common = F.size(F.array_intersect("shingles_a", "shingles_b"))
@@ -212,7 +213,7 @@ def _prefix_pairs(docs: DataFrame, open_docs: DataFrame, percent: int) -> DataFr
     shingles can only share the c = ceil(percent * (n + m) / (100 + percent))
     they need if their first n - c + 1 and m - c + 1 shingles have one in common.
     """
-    tokens = (_sets(docs, open_docs).join(open_docs, "doc_id")
+    tokens = (_sets(docs, open_docs).join(bounded(open_docs), "doc_id")
               .select("doc_id", "part", F.size("shingles").alias("n"), F.explode("shingles").alias("token")))
     tokens = saved(tokens, "tokens")
     counted = saved(tokens.groupBy("token").agg(

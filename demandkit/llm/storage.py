@@ -10,6 +10,9 @@ from pyspark.sql import functions as F
 
 from demandkit.session import checkpoint_dir
 
+#: Tables with more rows are never collected in the driver for a join.
+BROADCAST_ROWS = 1_000_000
+
 _SALT = "__salt"
 
 
@@ -37,13 +40,23 @@ def saved(df: DataFrame, purpose: str) -> DataFrame:
     return df.sparkSession.read.schema(df.schema).parquet(path)
 
 
+def bounded(table: DataFrame, copies: int = 1) -> DataFrame:
+    """Have joins shuffle ``table`` when it has many rows, each taken ``copies`` times.
+
+    Left alone, Spark sends a table to all executors by way of the driver if its
+    files are small. Compressed ids take many times that space in memory. The
+    table's rows are counted, so it should be a stored one.
+    """
+    return table.hint("merge") if table.count() * copies > BROADCAST_ROWS else table
+
+
 def salted_join(many: DataFrame, one: DataFrame, key: str, spread: Column | str, how: str = "inner",
                 salts: int = 16) -> DataFrame:
     """Equi-join on ``key`` where a few keys may hold a large share of the rows of ``many``.
 
-    ``one`` has one row per key. It is repeated once per salt, and the rows of a
-    hot key in ``many`` are spread over ``salts`` tasks by the hash of ``spread``.
+    ``one`` is a stored table with one row per key. It is repeated once per salt, and the
+    rows of a hot key in ``many`` are spread over ``salts`` tasks by the hash of ``spread``.
     """
     left = many.withColumn(_SALT, F.pmod(F.xxhash64(spread), F.lit(salts)).cast("int"))
-    right = one.withColumn(_SALT, F.explode(F.sequence(F.lit(0), F.lit(salts - 1))))
+    right = bounded(one, salts).withColumn(_SALT, F.explode(F.sequence(F.lit(0), F.lit(salts - 1))))
     return left.join(right, [key, _SALT], how).drop(_SALT)

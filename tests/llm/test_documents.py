@@ -5,12 +5,14 @@ from collections import Counter, defaultdict
 
 import numpy as np
 import pytest
+from pyspark.sql import functions as F
 
 from corpus_pipeline import drop_near_duplicates
 from demandkit.llm.exact_dedup import exact_duplicates, normalised
 from demandkit.llm.mixing import cyclic_weights, mix_sources, source_targets, word_count
 from demandkit.llm.near_dedup import REGISTERS, band_rows, near_duplicates
 from demandkit.llm.packing import pack, pack_documents
+from demandkit.llm.storage import salted_join, saved
 from tests.llm import plain
 
 
@@ -140,3 +142,11 @@ def test_empty_tables(docs):
     sizes = none.select("doc_id", "source", word_count(_text()).alias("size"))
     targets = source_targets(sizes, cyclic_weights(sizes, (1.0,)), 1.5, 2.0)
     assert mix_sources(sizes, targets).count() == pack_documents(sizes).count() == 0
+
+
+def test_large_tables_are_joined_without_passing_through_the_driver(spark):
+    keys = saved(spark.range(100_000).withColumn("label", F.col("id") % 7), "labels")
+    joined = salted_join(spark.range(300_000), keys, "id", "id")
+    assert "Broadcast" not in joined._jdf.queryExecution().sparkPlan().toString()
+    assert joined.count() == 100_000
+    assert joined.where("label <> id % 7").isEmpty()
