@@ -16,7 +16,7 @@ from demandkit.llm.language_id import UNKNOWN, identify_languages, learn_languag
 from demandkit.llm.mixing import word_count
 from demandkit.llm.near_dedup import near_duplicates
 from demandkit.llm.packing import pack_documents
-from demandkit.llm.storage import saved
+from demandkit.llm.storage import bounded, saved
 
 
 def keep_known_languages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -31,7 +31,7 @@ def keep_known_languages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> D
 def _without(docs: DataFrame, decisions: DataFrame) -> DataFrame:
     """Documents that the decisions (``doc_id``, ``kept``) keep."""
     dropped = saved(decisions.where("NOT kept").select("doc_id"), "dropped")
-    return docs.join(dropped, "doc_id", "left_anti").select(*docs.columns)
+    return docs.join(bounded(dropped), "doc_id", "left_anti").select(*docs.columns)
 
 
 def drop_exact_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
