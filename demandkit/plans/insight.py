@@ -13,22 +13,23 @@ from demandkit.session import checkpoint_dir
 from demandkit.sources.tables import DemandTables, replace_table
 
 
-def _valid_lines(spark: SparkSession, root: str) -> DataFrame:
-    """Current, valid sale lines under ``root``, kept in the shared checkpoint folder because they are read repeatedly."""
+def _valid_lines(spark: SparkSession, root: str, *columns: str) -> DataFrame:
+    """Columns of the current, valid sale lines under ``root``, stored in the checkpoint folder for repeated reading."""
     checkpoint_dir(spark)
     t = DemandTables(spark, root)
-    return valid_current_lines(t.lines(), t.products()).select(
-        "Line_ID", "Sale_Date", "Product", "Units_Sold", "Unit_Price", "Channel", "Order_Ref").checkpoint(eager=True)
+    return valid_current_lines(t.lines(), t.products()).select(*columns).checkpoint(eager=True)
 
 
 def price_in_effect(spark: SparkSession, root: str) -> DataFrame:
     """Every valid sale line beside the last stored price of its product, to find wrong charges and outdated prices."""
-    return prices.price_in_effect(_valid_lines(spark, root), DemandTables(spark, root).history())
+    lines = _valid_lines(spark, root, "Line_ID", "Sale_Date", "Product", "Unit_Price")
+    return prices.price_in_effect(lines, DemandTables(spark, root).history())
 
 
 def price_periods(spark: SparkSession, root: str) -> DataFrame:
     """How long each product kept a price, what it sold meanwhile, and lines charged something else."""
-    return prices.price_periods(_valid_lines(spark, root), merge_daily_history(spark, root))
+    lines = _valid_lines(spark, root, "Sale_Date", "Product", "Units_Sold", "Unit_Price")
+    return prices.price_periods(lines, merge_daily_history(spark, root, valid_lines=lines))
 
 
 def demand_cube(spark: SparkSession, root: str) -> DataFrame:

@@ -102,13 +102,19 @@ def run_load(spark: SparkSession, lines: DataFrame, products: DataFrame, target:
 
 
 def run_merge(spark: SparkSession, history: DataFrame, lines: DataFrame, products: DataFrame,
-              target: str, quarantine_target: str) -> LoadResult:
+              target: str, quarantine_target: str, valid_lines: DataFrame | None = None) -> LoadResult:
+    """Upsert the lines' daily roll-up into ``history`` and write the outcome to ``target``.
+
+    A caller that has stored the valid current versions of ``lines`` passes them as ``valid_lines``.
+    """
     # A merge derived from an older version must not undo another writer's rows.
     based_on = max(committed_versions(spark, target), default=0)
     quarantine, reasons = _quarantine(lines, products, quarantine_target)
     # The roll-up feeds three parts of the upsert; checkpointing it to the
     # shared folder computes it once and survives a lost executor.
-    new_rows = new_history_rows(lines, products).checkpoint(eager=True)
+    if valid_lines is None:
+        valid_lines = valid_current_lines(lines, products)
+    new_rows = to_history_rows(daily_rollup(valid_lines)).checkpoint(eager=True)
     merged = merge_into_history(history, new_rows)
     written = replace_table(merged, target, check=check_history, sort_within_partitions=["Date", "Product"],
                             based_on=based_on)
@@ -128,13 +134,17 @@ def load_daily_history(spark: SparkSession, root: str, target: str | None = None
 
 
 def merge_daily_history(spark: SparkSession, root: str, target: str | None = None,
-                        quarantine_target: str | None = None) -> DataFrame:
-    """Upsert the daily roll-up of the sale lines under ``root`` into its history, written to ``target``."""
+                        quarantine_target: str | None = None, valid_lines: DataFrame | None = None) -> DataFrame:
+    """Upsert the daily roll-up of the sale lines under ``root`` into its history, written to ``target``.
+
+    ``valid_lines`` are the lines' valid current versions, if they are stored already.
+    """
     t = DemandTables(spark, root)
     result = run_merge(
         spark, t.history(), t.lines(), t.products(),
         target or default_location(spark, "demand_history_merged"),
         quarantine_target or default_location(spark, "demand_lines_quarantine"),
+        valid_lines,
     )
     return result.history
 

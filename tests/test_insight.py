@@ -13,7 +13,7 @@ import pytest
 
 from demandkit import schemas
 from demandkit.operators import levels, prices, sales, smoothing, upsert
-from demandkit.plans import insight
+from demandkit.plans import insight, load
 from tests.conftest import d
 from tests.oracle import compare, duck, rows_match
 
@@ -46,6 +46,16 @@ def test_price_in_effect_takes_the_newest_row_of_the_last_day(spark):
     assert found == {0: (None, None), 1: first, 2: first, 3: third, 4: third, 9: (None, None)}
 
 
+def test_price_periods_picks_the_valid_lines_once(spark, scratch, monkeypatch):
+    for name, schema in (("demand_history", schemas.HISTORY), ("demand_lines", schemas.LINES), ("products", schemas.PRODUCTS)):
+        spark.createDataFrame([], schema).write.parquet(f"{scratch}/no-sales/{name}.parquet")
+    picked, pick = [], load.valid_current_lines
+    for module in (insight, load):
+        monkeypatch.setattr(module, "valid_current_lines", lambda *tables: picked.append(tables) or pick(*tables))
+    assert insight.price_periods(spark, f"{scratch}/no-sales").isEmpty()
+    assert len(picked) == 1
+
+
 def test_price_periods(spark):
     """A made-up year of drifting prices: the opening price is the measure, not the day before."""
     rng = random.Random(1)
