@@ -14,10 +14,13 @@ from demandkit.sources.tables import DemandTables, replace_table
 
 
 def _valid_lines(spark: SparkSession, root: str, *columns: str) -> DataFrame:
-    """Columns of the current, valid sale lines under ``root``, stored in the checkpoint folder for repeated reading."""
+    """Columns of the current, valid sale lines under ``root``, all if none is named.
+
+    They are stored in the checkpoint folder for repeated reading.
+    """
     checkpoint_dir(spark)
     t = DemandTables(spark, root)
-    return valid_current_lines(t.lines(), t.products()).select(*columns).checkpoint(eager=True)
+    return valid_current_lines(t.lines(), t.products()).select(*columns or "*").checkpoint(eager=True)
 
 
 def price_in_effect(spark: SparkSession, root: str) -> DataFrame:
