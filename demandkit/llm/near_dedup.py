@@ -35,6 +35,8 @@ MISSED = 1e-4
 BASE, RATE, TOP = 1.001, 20.0, 65534
 #: A pair is ruled out when its registers are e^-18 times less likely at the threshold than at their best.
 RULED_OUT = 18.0
+#: Texts or pairs that a worker handles at a time; it holds the sets or likelihoods of no more.
+AT_ONCE = 1_000
 
 _MULTIPLIERS = mix(np.arange(1, REGISTERS + 1, dtype=np.uint64)) | np.uint64(1)
 
@@ -62,8 +64,12 @@ def _bands(sketch: np.ndarray, rows: int) -> np.ndarray:
     return found.view(np.int64)
 
 
+def _slices(frames: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+    return (frame.iloc[at:at + AT_ONCE] for frame in frames for at in range(0, len(frame), AT_ONCE))
+
+
 def _sketches(frames: Iterator[pd.DataFrame], per_band: int) -> Iterator[pd.DataFrame]:
-    for frame in frames:
+    for frame in _slices(frames):
         rows = []
         for shingles in shingle_sets(frame["text"]):
             sketch = registers(shingles)
@@ -71,13 +77,13 @@ def _sketches(frames: Iterator[pd.DataFrame], per_band: int) -> Iterator[pd.Data
             rows.append((len(shingles), int(np.bitwise_xor.reduce(shingles, initial=0).view(np.int64)),
                          int(np.add.reduce(print_, initial=0, dtype=np.uint64).view(np.int64)),
                          _bands(sketch, per_band), sketch.tobytes()))
-        n, low, high, bands, sketch = zip(*rows) if rows else ((),) * 5
+        n, low, high, bands, sketch = zip(*rows)
         yield pd.DataFrame({"doc_id": frame["doc_id"], "n_shingles": n, "set_low": low, "set_high": high,
                             "bands": bands, "sketch": sketch})
 
 
 def _full_sets(frames: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-    for frame in frames:
+    for frame in _slices(frames):
         yield pd.DataFrame({"doc_id": frame["doc_id"],
                             "shingles": [s.view(np.int64) for s in shingle_sets(frame["text"])]})
 
@@ -100,11 +106,15 @@ def similarity_likelihood(ours: np.ndarray, theirs: np.ndarray, n_ours: np.ndarr
 
 
 def _plausible(ours: pd.Series, theirs: pd.Series, n_ours: pd.Series, n_theirs: pd.Series, percent: int) -> pd.Series:
-    sketches = [np.frombuffer(b"".join(s), dtype=np.uint16).reshape(-1, REGISTERS) for s in (ours, theirs)]
     at = np.linspace(0, 1, 101)
-    likelihood = similarity_likelihood(*sketches, n_ours.to_numpy(), n_theirs.to_numpy(), at)
     reachable = at >= percent / 100 - 1e-9
-    return pd.Series(likelihood[:, reachable].max(1) >= likelihood.max(1) - RULED_OUT)
+    found = np.zeros(len(ours), dtype=bool)
+    for start in range(0, len(ours), AT_ONCE):
+        part = slice(start, start + AT_ONCE)
+        sketches = [np.frombuffer(b"".join(s.iloc[part]), dtype=np.uint16).reshape(-1, REGISTERS) for s in (ours, theirs)]
+        likelihood = similarity_likelihood(*sketches, n_ours.to_numpy()[part], n_theirs.to_numpy()[part], at)
+        found[part] = likelihood[:, reachable].max(1) >= likelihood.max(1) - RULED_OUT
+    return pd.Series(found)
 
 
 def _linked(common: Column, n_a: Column, n_b: Column, percent: int) -> Column:

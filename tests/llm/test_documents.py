@@ -1,13 +1,16 @@
 """Operators on documents against plain versions over small made-up rows."""
 
 import random
+import tracemalloc
 from collections import Counter, defaultdict
 
 import numpy as np
+import pandas as pd
 import pytest
 from pyspark.sql import functions as F
 
 from corpus_pipeline import drop_near_duplicates
+from demandkit.llm import near_dedup
 from demandkit.llm.exact_dedup import exact_duplicates, normalised
 from demandkit.llm.mixing import cyclic_weights, mix_sources, source_targets, word_count
 from demandkit.llm.near_dedup import REGISTERS, band_rows, near_duplicates
@@ -150,3 +153,20 @@ def test_large_tables_are_joined_without_passing_through_the_driver(spark):
     assert "Broadcast" not in joined._jdf.queryExecution().sparkPlan().toString()
     assert joined.count() == 100_000
     assert joined.where("label <> id % 7").isEmpty()
+
+
+def test_near_duplicate_workers_hold_little_at_a_time():
+    """10,000 equal pairs and as many texts of 350 numbers, as one batch each."""
+    sketch, size = pd.Series([bytes(2 * REGISTERS)] * 10_000), pd.Series([300] * 10_000)
+    docs = pd.DataFrame({"doc_id": range(10_000), "text": [" ".join(map(str, range(i, i + 350))) for i in range(10_000)]})
+    list(near_dedup._full_sets(iter([docs.head(1)])))  # fills the tables that all later texts share
+    tracemalloc.start()
+    try:
+        assert near_dedup._plausible(sketch, sketch, size, size, 80).sum() == 10_000
+        pairs = tracemalloc.get_traced_memory()[1]
+        tracemalloc.reset_peak()
+        assert sum(map(len, near_dedup._full_sets(iter([docs])))) == 10_000
+        sets = tracemalloc.get_traced_memory()[1]
+    finally:
+        tracemalloc.stop()
+    assert pairs < 15e6 and sets < 15e6
